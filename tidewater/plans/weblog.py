@@ -386,7 +386,7 @@ def weblog_auto_bucket_panels(
 # hour, three-letter month, four-digit year, two-digit minute and second
 # below 60).
 
-_EVENTS_SQL = f"""
+EVENTS_SQL = f"""
 parsed AS (
     SELECT path, line_no, message,
            regexp_extract(message, '{_P}', 1) AS ip,
@@ -412,7 +412,7 @@ kept AS (
     WHERE date_parsed BETWEEN TIMESTAMP '2017-11-07 00:00:00' AND TIMESTAMP '2018-03-02 23:59:00'
 )"""
 
-WEBLOG_PARSE_LINES_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_PARSE_LINES_SQL = "WITH" + EVENTS_SQL + """
 SELECT path, line_no, matched,
        CASE WHEN matched THEN ip END, CASE WHEN matched THEN weblogdate END,
        CASE WHEN matched THEN http_method END, CASE WHEN matched THEN url END,
@@ -420,7 +420,7 @@ SELECT path, line_no, matched,
 FROM parsed
 """
 
-WEBLOG_INGEST_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_INGEST_SQL = "WITH" + EVENTS_SQL + """
 SELECT message, type,
        CASE WHEN date_parsed IS NULL THEN ['Parsed', '_dateparsefailure'] ELSE ['Parsed'] END AS tags,
        ip, weblogdate, http_method, url, http_version, status, date_parsed,
@@ -428,43 +428,43 @@ SELECT message, type,
 FROM events
 """
 
-WEBLOG_DATE_PARSE_FAILURES_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_DATE_PARSE_FAILURES_SQL = "WITH" + EVENTS_SQL + """
 SELECT message, weblogdate, ip, url, status FROM events WHERE date_parsed IS NULL
 """
 
-WEBLOG_DAILY_COUNTS_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_DAILY_COUNTS_SQL = "WITH" + EVENTS_SQL + """
 SELECT CAST(date_parsed AS DATE) AS day, count(*) AS requests
 FROM events WHERE date_parsed IS NOT NULL GROUP BY 1
 """
 
-WEBLOG_STATUS_COUNTS_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_STATUS_COUNTS_SQL = "WITH" + EVENTS_SQL + """
 SELECT status, count(*) AS requests FROM events GROUP BY status
 """
 
-WEBLOG_WEEKLY_STATUS_COUNTS_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_WEEKLY_STATUS_COUNTS_SQL = "WITH" + EVENTS_SQL + """
 SELECT CAST(date_trunc('week', date_parsed) AS DATE) AS week_start, status, count(*) AS requests
 FROM kept GROUP BY 1, 2
 """
 
-WEBLOG_HOURLY_STATUS_COUNTS_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_HOURLY_STATUS_COUNTS_SQL = "WITH" + EVENTS_SQL + """
 SELECT date_trunc('hour', date_parsed) AS hour_start, status, count(*) AS requests
 FROM kept GROUP BY 1, 2
 """
 
-WEBLOG_DASHBOARD_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_DASHBOARD_SQL = "WITH" + EVENTS_SQL + """
 SELECT CAST(date_parsed AS DATE) AS day, status, count(*) AS requests, false AS is_total
 FROM kept GROUP BY 1, 2
 UNION ALL
 SELECT NULL, NULL, count(*), true FROM kept
 """
 
-WEBLOG_EVENT_LISTING_SQL = "WITH" + _EVENTS_SQL + """
+WEBLOG_EVENT_LISTING_SQL = "WITH" + EVENTS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY date_parsed, message) AS INTEGER) AS row_no,
        message, date_parsed, ip, http_method, url, http_version, status
 FROM kept ORDER BY row_no LIMIT 500
 """
 
-_TOP_SQL = "WITH" + _EVENTS_SQL + """,
+_TOP_SQL = "WITH" + EVENTS_SQL + """,
 counts AS (SELECT {col}, count(*) AS requests FROM kept GROUP BY {col}),
 total AS (SELECT count(*) AS n FROM kept)
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, {col}) AS INTEGER) AS rank,

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater import session
-from tidewater.plans.weblog import to_events
+from tidewater.plans.weblog import EVENTS_SQL, to_events
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, status int, requests bigint"
 
@@ -121,3 +121,13 @@ def start_status_counts(
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The counts table written by ``start_status_counts``."""
     return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
+
+
+# DuckDB statement over a view named ``weblog_lines``: the counts the stream
+# holds once every file has been processed (the batch counts over all lines).
+DAILY_STATUS_COUNTS_SQL = "WITH" + EVENTS_SQL + """
+SELECT date_trunc('day', date_parsed) AS window_start,
+       date_trunc('day', date_parsed) + INTERVAL 1 DAY AS window_end,
+       status, count(*) AS requests
+FROM events WHERE date_parsed IS NOT NULL GROUP BY ALL
+"""
