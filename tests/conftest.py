@@ -1,5 +1,9 @@
 import os
 import tempfile
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,9 +24,7 @@ def sf_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="session")

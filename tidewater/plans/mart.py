@@ -365,7 +365,8 @@ enriched AS (
 OFFENSE_CODE_DICTIONARY_SQL = "WITH" + _DICTIONARY_SQL + " SELECT CODE, NAME, CRIME_TYPE FROM dictionary"
 
 OFFENSE_CODE_DUPLICATES_SQL = """
-SELECT CODE, count(*) AS rows, list_sort(list(NAME) FILTER (WHERE NAME IS NOT NULL)) AS names
+SELECT CODE, count(*) AS rows,
+       coalesce(list_sort(list(NAME) FILTER (WHERE NAME IS NOT NULL)), []) AS names
 FROM offense_codes WHERE CODE IS NOT NULL GROUP BY CODE ORDER BY rows DESC, CODE
 """
 
