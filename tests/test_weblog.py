@@ -117,3 +117,31 @@ def test_auto_buckets_follow_range_and_status_spread():
     assert weblog.auto_width(200, 504, 50) == 10
     assert weblog.auto_width(200, 210, 50) == 1
     assert weblog.auto_width(None, None, 50) == 1
+
+
+def test_one_pass_grammar_equals_per_group_extraction(spark):
+    from tidewater.functions.weblog import LOG_FIELDS, LOG_LINE_PATTERN, with_log_fields
+
+    # Invented tricky lines: a separator character and a tab inside the URL,
+    # a line break before the match, a URL cut by a line break, two matches
+    # on one line, lower-case and full month names, a null line.
+    lines = [
+        "10.0.0.1,[01/Nov/2017:10:00:00,GET /a\u0001b\tc HTTP/1.1,200",
+        "prefix\n10.0.0.2,[01/nov/2017:10:00:00,GET /x HTTP/1.1,301",
+        "10.0.0.3,[01/November/2017:10:00:00,GET /y\nz HTTP/1.1,200",
+        "1.1.1.1,[1/Dec/2017:1:00:00,GET /p HTTP/1.1,200 2.2.2.2,[2/Dec/2017:2:00:00,GET /q HTTP/1.0,404",
+        "x999.1.1.1,[1/Dec/2017:1:00:00,GET / HTTP/1.1,+200.5",
+        None,
+        "",
+    ]
+    df = spark.createDataFrame([(m,) for m in lines], "message string")
+    got = [tuple(r) for r in with_log_fields(df).select("matched", *LOG_FIELDS).collect()]
+    want = []
+    for m in lines:
+        sub = spark.createDataFrame([(m,)], "message string")
+        hit = sub.select(F.coalesce(F.col("message").rlike(LOG_LINE_PATTERN), F.lit(False))).first()[0]
+        groups = sub.select(*[F.regexp_extract("message", LOG_LINE_PATTERN, i + 1) for i in range(6)]).first()
+        want.append((hit, *(tuple(groups) if hit else (None,) * 6)))
+    assert got == want
+    assert got[0][4] == "/a\u0001b\tc"
+    assert got[3][1] == "1.1.1.1" and got[4][1] == "99.1.1.1"

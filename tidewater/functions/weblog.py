@@ -29,35 +29,61 @@ LOG_FIELDS = ("ip", "weblogdate", "http_method", "url", "http_version", "status_
 LOG_TIME_FORMAT = "d/MMM/yyyy:H:mm:ss"
 
 
+# One pass of the grammar per line: the whole line is rewritten into its
+# six groups, or into empty groups when the grammar matches nowhere.  The
+# lazy prefix tries start positions left to right, so the groups are those
+# of the leftmost match, exactly as a search for the grammar finds them.
+# Only the wrapper's dots cross line breaks; the grammar's own dots keep
+# their meaning.
+_WHOLE_LINE = r"\A(?:(?s:.*?)" + LOG_LINE_PATTERN + r"(?s:.*)|(?s:.*))\z"
+_SEP = "\u0001"
+# Groups in the order ip, time, method, version, status, url.  The URL goes
+# last: it is the only group that may hold the separator, and a split with
+# a limit keeps the remainder whole.
+_REWRITE = _SEP.join(["$1", "$2", "$3", "$5", "$6", "$4"])
+_PARTS_ORDER = ("ip", "weblogdate", "http_method", "http_version", "status_text", "url")
+
+
+def log_parts(message: Column | str) -> Column:
+    """Array of the six captured groups, from a single regex pass.
+
+    A line without a match gives six empty strings (a match always captures
+    a non-empty address); a null line gives null.
+    """
+    c = F.col(message) if isinstance(message, str) else message
+    return F.split(F.regexp_replace(c, _WHOLE_LINE, _REWRITE), _SEP, len(_PARTS_ORDER))
+
+
+def log_fields_from_parts(parts: Column) -> tuple[Column, dict[str, Column]]:
+    """The match flag and the six fields (null when unmatched) from ``log_parts``."""
+    matched = F.coalesce(parts[0] != F.lit(""), F.lit(False))
+    fields = {name: F.when(matched, parts[i]) for i, name in enumerate(_PARTS_ORDER)}
+    return matched, {name: fields[name] for name in LOG_FIELDS}
+
+
 def log_line_matches(message: Column | str) -> Column:
     """True when the line holds a match of the grammar; false for null."""
     c = F.col(message) if isinstance(message, str) else message
     return F.coalesce(c.rlike(LOG_LINE_PATTERN), F.lit(False))
 
 
-def log_fields(message: Column | str) -> dict[str, Column]:
-    """The six captured fields as text, all null when the line does not match.
+def with_log_fields(df, message: str = "message", matched: str = "matched", extra=None):
+    """Add ``matched`` and the six fields (null when unmatched) to ``df``.
 
-    A match always captures a non-empty address (both address alternatives
-    need at least two characters), so an empty group 1 means no match and no
-    separate ``rlike`` pass over the line is needed.  Use through
-    ``with_log_fields`` so each capture is evaluated once per row.
+    The grammar runs once per line into a helper column; the fields (and
+    any ``extra`` columns derived from them: a function of the field
+    columns returning a name-to-column dict) come out of a one-element
+    ``inline``.  A filter on any of them then stays above the generator, so
+    Catalyst cannot push it below and evaluate the regex a second time.
     """
-    c = F.col(message) if isinstance(message, str) else message
-    return {
-        name: F.regexp_extract(c, LOG_LINE_PATTERN, i + 1)
-        for i, name in enumerate(LOG_FIELDS)
-    }
-
-
-def with_log_fields(df, message: str = "message", matched: str = "matched"):
-    """Add ``matched`` and the six fields (null when unmatched) to ``df``."""
-    raw = {f"__{k}": v for k, v in log_fields(message).items()}
-    out = df.withColumns(raw)
-    hit = F.col("__ip") != ""
-    out = out.withColumn(matched, F.coalesce(hit, F.lit(False)))
-    out = out.withColumns({k: F.when(F.col(matched), F.col(f"__{k}")) for k in LOG_FIELDS})
-    return out.drop(*raw)
+    parts = df.withColumn("__parts", log_parts(message))
+    hit, fields = log_fields_from_parts(F.col("__parts"))
+    cols = {matched: hit, **fields}
+    if extra is not None:
+        cols.update(extra(cols))
+    row = F.struct(*[v.alias(k) for k, v in cols.items()])
+    keep = [c for c in df.columns]
+    return parts.select(*keep, F.inline(F.array(row)))
 
 
 def integer_part(number_text: Column | str) -> Column:

@@ -86,16 +86,32 @@ def approx_distinct_counts(
     """Per column: HyperLogLog++ distinct estimate and exact null count.
 
     ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps a
-    5% error bound five deviations away, for a few KB of sketch per column.
+    5% error bound five deviations away.  Each row is unpivoted into
+    (column, 64-bit hash of the value) pairs and one grouped aggregate keeps
+    one sketch per column: a single sketch buffer per group is far cheaper
+    than one very wide aggregation row holding every column's sketch.
     """
     columns = list(columns or df.columns)
-    return column_profile(
-        df,
-        columns,
-        {
-            "approx_distinct": lambda c: F.approx_count_distinct(c, rsd),
-            "exact_nulls": lambda c: F.count_if(c.isNull()),
-        },
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i + 1).alias("position"),
+                    F.lit(c).alias("column_name"),
+                    F.when(_q(c).isNotNull(), F.xxhash64(_q(c))).alias("h"),
+                )
+                for i, c in enumerate(columns)
+            ]
+        )
+    )
+    return (
+        df.select(cells.alias("c"))
+        .select("c.*")
+        .groupBy("position", "column_name")
+        .agg(
+            F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+            F.count_if(F.col("h").isNull()).alias("exact_nulls"),
+        )
     )
 
 

@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidewater import session
 from tidewater.functions.weblog import LOG_LINE_PATTERN as _P
-from tidewater.functions.weblog import integer_part, parse_log_time, with_log_fields
+from tidewater.functions.weblog import (
+    integer_part,
+    log_fields_from_parts,
+    log_parts,
+    parse_log_time,
+    with_log_fields,
+)
 from tidewater.operators.ranking import top_n
 from tidewater.sources.sinks import append_partitioned
 from tidewater.sources.tables import read_table
@@ -72,29 +78,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def to_events(lines: DataFrame) -> DataFrame:
     """Typed events from matched lines; repeated lines stay repeated.
 
-    Works on a batch or a streaming frame with a ``message`` column: it
-    keeps no state across rows.
+    The grammar and the time format each run once per line, in projections
+    below a one-element ``inline``; the event columns come out of it, so
+    later filters (match, time range) sit above the generator and never
+    re-run the regex.  Works on a batch or a streaming frame with a
+    ``message`` column: it keeps no state across rows.
     """
-    parsed = with_log_fields(lines.select("message")).where(F.col("matched"))
-    ts = parse_log_time("weblogdate")
-    return (
-        parsed.withColumn("date_parsed", ts)
-        .select(
-            "message",
-            F.lit("weblog").alias("type"),
-            F.when(F.col("date_parsed").isNull(), F.array(F.lit("Parsed"), F.lit("_dateparsefailure")))
-            .otherwise(F.array(F.lit("Parsed")))
-            .alias("tags"),
-            "ip",
-            "weblogdate",
-            "http_method",
-            "url",
-            "http_version",
-            integer_part("status_text").alias("status"),
-            "date_parsed",
-            F.to_date("date_parsed").alias("event_date"),
-        )
+    parts = lines.select("message").withColumn("__parts", log_parts("message"))
+    matched, fields = log_fields_from_parts(F.col("__parts"))
+    timed = parts.withColumn("__ts", parse_log_time(fields["weblogdate"]))
+    ts = F.col("__ts")
+    row = F.struct(
+        matched.alias("matched"),
+        F.col("message").alias("message"),
+        F.lit("weblog").alias("type"),
+        F.when(ts.isNull(), F.array(F.lit("Parsed"), F.lit("_dateparsefailure")))
+        .otherwise(F.array(F.lit("Parsed")))
+        .alias("tags"),
+        fields["ip"].alias("ip"),
+        fields["weblogdate"].alias("weblogdate"),
+        fields["http_method"].alias("http_method"),
+        fields["url"].alias("url"),
+        fields["http_version"].alias("http_version"),
+        integer_part(fields["status_text"]).alias("status"),
+        ts.alias("date_parsed"),
+        F.to_date(ts).alias("event_date"),
     )
+    return timed.select(F.inline(F.array(row))).where(F.col("matched")).drop("matched")
 
 
 def ingest(lines: DataFrame, table_path: str) -> None:
@@ -204,12 +214,17 @@ def status_table_with_total(
 def top_values(events: DataFrame, col: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent non-null values with their share of all events.
 
-    The per-value counts are computed once: the total comes from a scalar
-    subquery over the same grouped counts, so Spark reuses their shuffle.
+    The per-value counts are computed once and feed both the ranking and
+    the total (a scalar subquery over the same counts, whose shuffle Spark
+    reuses).  The null value is dropped after taking the first ``n + 1``
+    groups, not before: a filter on the counts would be pushed below the
+    aggregate and make the two branches differ.
     """
     counts = events.groupBy(col).agg(F.count(F.lit(1)).alias("requests"))
     total = counts.select(F.sum("requests")).scalar()
-    ranked = top_n(counts.where(F.col(col).isNotNull()), [F.desc("requests"), F.asc(col)], n)
+    order = [F.desc("requests"), F.asc(col)]
+    head = counts.orderBy(*order).limit(n + 1).where(F.col(col).isNotNull())
+    ranked = top_n(head, order, n)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         col,
