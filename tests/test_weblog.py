@@ -144,4 +144,4 @@ def test_one_pass_grammar_equals_per_group_extraction(spark):
         want.append((hit, *(tuple(groups) if hit else (None,) * 6)))
     assert got == want
     assert got[0][4] == "/a\u0001b\tc"
-    assert got[3][1] == "1.1.1.1" and got[4][1] == "99.1.1.1"
+    assert got[3][1] == "1.1.1.1" and got[4][0] is False  # 999 is no octet; 99 follows a digit
