@@ -119,10 +119,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
     Quartiles are exact (``percentile`` interpolates between closest ranks
-    like ``quantile_cont``); they hold each column's values per task while
-    aggregating.  For tables too large for that use ``approx_quartiles``.
+    like ``quantile_cont``).  One ``percentile`` per column computes all
+    three from a single map of value counts, so its memory follows the
+    number of distinct values, not rows; for high-cardinality columns use
+    ``approx_quartiles``.
     """
-    return column_profile(
+    prof = column_profile(
         df,
         columns,
         {
@@ -130,12 +132,21 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "mean": lambda c: F.avg(c.cast("double")),
             "std": lambda c: F.stddev_samp(c.cast("double")),
             "min": lambda c: F.min(c).cast("double"),
-            "q25": lambda c: F.percentile(c.cast("double"), F.lit(0.25)),
-            "q50": lambda c: F.percentile(c.cast("double"), F.lit(0.5)),
-            "q75": lambda c: F.percentile(c.cast("double"), F.lit(0.75)),
+            "q": lambda c: F.percentile(c.cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
             "max": lambda c: F.max(c).cast("double"),
         },
-    ).drop("position")
+    )
+    return prof.select(
+        "column_name",
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"),
+        "max",
+    )
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
