@@ -144,14 +144,17 @@ def district_metrics(enriched: DataFrame, top_k: int = 3) -> DataFrame:
     (means over valid coordinates) and valid_rows.
     """
     cells = monthly_type_cells(enriched).repartition("DISTRICT")
-    by_month = Window.partitionBy("DISTRICT", "YEAR", "MONTH")
-    by_type = Window.partitionBy("DISTRICT", "CRIME_TYPE")
+    # Two window orders, each carrying a whole-partition sum and a first-row
+    # marker, so the cells are sorted twice rather than once per expression.
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    by_month = Window.partitionBy("DISTRICT", "YEAR", "MONTH").orderBy("CRIME_TYPE")
+    by_type = Window.partitionBy("DISTRICT", "CRIME_TYPE").orderBy("YEAR", "MONTH")
     marked = cells.select(
         "*",
-        F.sum("n").over(by_month).alias("month_n"),
-        F.sum("n").over(by_type).alias("type_n"),
-        (F.row_number().over(by_month.orderBy("CRIME_TYPE")) == 1).alias("first_of_month"),
-        (F.row_number().over(by_type.orderBy("YEAR", "MONTH")) == 1).alias("first_of_type"),
+        F.sum("n").over(by_month.rowsBetween(*whole)).alias("month_n"),
+        F.sum("n").over(by_type.rowsBetween(*whole)).alias("type_n"),
+        (F.row_number().over(by_month) == 1).alias("first_of_month"),
+        (F.row_number().over(by_type) == 1).alias("first_of_type"),
     )
     type_cell = F.struct((-F.col("type_n")).alias("neg_n"), F.col("CRIME_TYPE"))
     valid_rows = F.sum("valid")
