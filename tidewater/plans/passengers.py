@@ -82,12 +82,15 @@ def null_profile(stacked: DataFrame) -> DataFrame:
 def value_shares(df: DataFrame, columns: list[str]) -> DataFrame:
     """Each non-null value's percentage of its column's non-null rows.
 
-    The per-column totals are a window over the counted values (one row per
-    distinct value), not over the table.
+    The per-column totals (one row per column) are summed from the value
+    counts and joined back by broadcast, so no task holds a whole column's
+    values.
     """
     counts = value_counts(df, columns, "n")
-    total = F.sum("n").over(Window.partitionBy("column_name"))
-    return counts.select("column_name", "value", percent(F.col("n"), total).alias("share_percent"))
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
+    return counts.join(broadcast_if_small(totals), "column_name").select(
+        "column_name", "value", percent(F.col("n"), F.col("total")).alias("share_percent")
+    )
 
 
 def rate_within_groups(df: DataFrame, groups: list[str], label: str = "Survived") -> DataFrame:
@@ -120,10 +123,10 @@ def share_of_total(df: DataFrame, group: str, label: str = "Survived") -> DataFr
     """A group's positives as a percentage of all rows (not of the group).
 
     The grand total is summed over the grouped rows, null group included,
-    before the null group is dropped.
+    as a scalar subquery over the same grouped counts (one scan).
     """
     agg = df.groupBy(group).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
+    total = agg.select(F.sum("n")).scalar()
     rate = percent_round(F.col("pos"), total)
     return (
         agg.select(group, rate.alias("survived_percent"))
@@ -144,25 +147,36 @@ def group_median(df: DataFrame, keys: list[str], col: str) -> DataFrame:
 def impute_age(stacked: DataFrame) -> DataFrame:
     """Fill missing ages from the (Sex, Pclass) median, then the overall median.
 
-    The group medians (one row per group) are joined back, broadcast behind
-    a size check; null keys match null keys.  The overall median of the
-    filled column is a scalar subquery.
+    Both medians come from one small table of row counts per (Sex, Pclass,
+    Age): the group median is a frequency-weighted percentile of it, and the
+    overall median after the group fill is a weighted percentile over the
+    same cells with each group's missing ages counted at its median.  The
+    group medians (one row per group) are joined back to the rows, broadcast
+    behind a size check; null keys match null keys.  The table is scanned
+    twice in all: once for the counts, once for the rows.
     """
-    med = group_median(stacked, ["Sex", "Pclass"], "Age").select(
-        F.col("Sex").alias("m_sex"), F.col("Pclass").alias("m_pclass"), "age_median"
+    cells = stacked.groupBy("Sex", "Pclass", "Age").agg(F.count(F.lit(1)).alias("k"))
+    med = (
+        cells.where(F.col("Age").isNotNull())
+        .groupBy("Sex", "Pclass")
+        .agg(F.percentile("Age", 0.5, F.col("k")).alias("age_median"))
+        .select(F.col("Sex").alias("m_sex"), F.col("Pclass").alias("m_pclass"), "age_median")
     )
-    cond = stacked["Sex"].eqNullSafe(F.col("m_sex")) & stacked["Pclass"].eqNullSafe(F.col("m_pclass"))
-    step1 = stacked.join(broadcast_if_small(med), cond, "left").select(
+    med = broadcast_if_small(med)
+
+    def with_median(df: DataFrame) -> DataFrame:
+        cond = df["Sex"].eqNullSafe(F.col("m_sex")) & df["Pclass"].eqNullSafe(F.col("m_pclass"))
+        return df.join(med, cond, "left")
+
+    filled_cells = with_median(cells).select(F.coalesce("Age", "age_median").alias("v"), "k")
+    overall = filled_cells.where(F.col("v").isNotNull()).select(F.percentile("v", 0.5, F.col("k"))).scalar()
+    return with_median(stacked).select(
         "PassengerId",
         "Sex",
         "Pclass",
-        F.coalesce(F.col("Age"), F.col("age_median")).alias("age1"),
+        F.coalesce(F.col("Age"), F.col("age_median"), overall).alias("age_filled"),
         F.col("Age").isNull().alias("imputed"),
     )
-    overall = step1.select(F.median("age1")).scalar()
-    return step1.select(
-        "PassengerId", "Sex", "Pclass", F.coalesce(F.col("age1"), overall).alias("age_filled"), "imputed"
-    )
 
 
 # Band dimensions reported for the labelled rows: (name, expression, labels).
