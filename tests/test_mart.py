@@ -115,3 +115,18 @@ def test_mart_overwrites_single_file(spark, sf_dir, tmp_path):
     again = spark.read.parquet(out).collect()
     assert [r.DISTRICT for r in again] == sorted(r.DISTRICT for r in again)
     assert len(again) == len(first)
+
+
+def test_top_k_per_group_breaks_ties_by_the_last_key(spark):
+    from tidewater.operators.ranking import keep_greatest, top_k_per_group
+
+    df = spark.createDataFrame(
+        [("d1", "a", 3), ("d1", "b", 3), ("d1", "c", 5), ("d1", "d", 1), ("d2", "x", 1)],
+        "d string, t string, n int",
+    )
+    got = sorted(
+        (r.d, r.rank, r.t) for r in top_k_per_group(df, ["d"], [F.desc("n"), F.asc("t")], 3).collect()
+    )
+    assert got == [("d1", 1, "c"), ("d1", 2, "a"), ("d1", 3, "b"), ("d2", 1, "x")]
+    names = spark.createDataFrame([(1, None), (1, "B"), (1, "a"), (2, None)], "k int, v string")
+    assert sorted((r.k, r.v) for r in keep_greatest(names, ["k"], "v").collect()) == [(1, "a"), (2, None)]

@@ -216,6 +216,25 @@ def district_top_types(
     return ranked.select(F.col("rank").cast("int").alias("rank"), "CRIME_TYPE", "crimes")
 
 
+def unknown_code_share(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per district: incidents, those the mart cannot use (null code or a code
+    missing from the dictionary), and their percentage.
+
+    One left join to the distinct dictionary codes (broadcast behind a size
+    check) and one grouped aggregate.
+    """
+    known = codes.where(F.col("CODE").isNotNull()).select(F.col("CODE").alias("OFFENSE_CODE")).distinct()
+    known = known.withColumn("known", F.lit(True))
+    joined = lookup_join(incidents.select("DISTRICT", "OFFENSE_CODE"), known, "OFFENSE_CODE", "left")
+    agg = joined.groupBy(fill_constant("DISTRICT", MISSING_DISTRICT).alias("DISTRICT")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("known").isNull()).alias("unknown_code_rows"),
+    )
+    return agg.withColumn(
+        "unknown_share_percent", F.bround(F.col("unknown_code_rows") * 100.0 / F.col("incidents"), 2)
+    )
+
+
 def incident_totals(incidents: DataFrame) -> DataFrame:
     """All incident rows per district label, before any lookup."""
     return incidents.groupBy(fill_constant("DISTRICT", MISSING_DISTRICT).alias("DISTRICT")).agg(
@@ -278,6 +297,10 @@ def district_incident_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return incident_totals(incidents)
 
 
+def district_unknown_code_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unknown_code_share(*_inputs(spark, base_dir))
+
+
 def district_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_counts(enrich_incidents(*_inputs(spark, base_dir)))
 
@@ -379,6 +402,17 @@ DISTRICT_INCIDENT_TOTALS_SQL = """
 SELECT coalesce(DISTRICT, 'N/A') AS DISTRICT, count(*) AS incidents FROM incidents GROUP BY 1
 """
 
+DISTRICT_UNKNOWN_CODE_SHARE_SQL = """
+SELECT coalesce(DISTRICT, 'N/A') AS DISTRICT, count(*) AS incidents,
+       count(*) FILTER (WHERE OFFENSE_CODE IS NULL
+                        OR OFFENSE_CODE NOT IN (SELECT CODE FROM offense_codes WHERE CODE IS NOT NULL))
+           AS unknown_code_rows,
+       round_even(100.0 * count(*) FILTER (WHERE OFFENSE_CODE IS NULL
+                        OR OFFENSE_CODE NOT IN (SELECT CODE FROM offense_codes WHERE CODE IS NOT NULL))
+                  / count(*), 2) AS unknown_share_percent
+FROM incidents GROUP BY 1
+"""
+
 DISTRICT_MONTHLY_COUNTS_SQL = "WITH" + _ENRICHED_SQL + """
 SELECT DISTRICT, YEAR, MONTH, count(*) AS crimes FROM enriched GROUP BY DISTRICT, YEAR, MONTH
 """

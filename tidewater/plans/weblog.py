@@ -107,6 +107,27 @@ def to_events(lines: DataFrame) -> DataFrame:
     return timed.select(F.inline(F.array(row))).where(F.col("matched")).drop("matched")
 
 
+def ingest_audit(lines: DataFrame) -> DataFrame:
+    """Per log file: lines, events kept, lines dropped, unreadable times.
+
+    The same single-pass parse as ``to_events`` over every line (one pass,
+    one grouped aggregate keyed by file), to watch what ingestion drops.
+    """
+    parts = lines.select("path", "message").withColumn("__parts", log_parts("message"))
+    matched, fields = log_fields_from_parts(F.col("__parts"))
+    flags = parts.select(
+        "path",
+        matched.alias("matched"),
+        (matched & parse_log_time(fields["weblogdate"]).isNull()).alias("bad_time"),
+    )
+    return flags.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("matched").alias("events"),
+        F.count_if(~F.col("matched")).alias("dropped_lines"),
+        F.count_if("bad_time").alias("date_parse_failures"),
+    )
+
+
 def ingest(lines: DataFrame, table_path: str) -> None:
     """Append the events of ``lines`` to the event table at ``table_path``."""
     append_partitioned(to_events(lines), table_path, "event_date")
@@ -347,6 +368,11 @@ def weblog_ingest(spark: SparkSession, base_dir: str, table_path: str | None = N
     return read_events(spark, table_path)
 
 
+def weblog_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    session.configure(spark)
+    return ingest_audit(read_table(spark, base_dir, "weblog_lines"))
+
+
 def weblog_date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = _events(spark, base_dir)
     return ev.where(F.col("date_parsed").isNull()).select("message", "weblogdate", "ip", "url", "status")
@@ -443,6 +469,19 @@ SELECT message, type,
 FROM events
 """
 
+WEBLOG_INGEST_AUDIT_SQL = "WITH" + EVENTS_SQL + """,
+flagged AS (
+    SELECT path, matched,
+           matched AND (CASE WHEN regexp_full_match(weblogdate, '\\d{1,2}/[A-Za-z]{3}/\\d{4}:\\d{1,2}:\\d{2}:[0-5]\\d')
+                             THEN try_strptime(weblogdate, '%d/%b/%Y:%H:%M:%S') END) IS NULL AS bad_time
+    FROM parsed
+)
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE matched) AS events,
+       count(*) FILTER (WHERE NOT matched) AS dropped_lines,
+       count(*) FILTER (WHERE bad_time) AS date_parse_failures
+FROM flagged GROUP BY path
+"""
+
 WEBLOG_DATE_PARSE_FAILURES_SQL = "WITH" + EVENTS_SQL + """
 SELECT message, weblogdate, ip, url, status FROM events WHERE date_parsed IS NULL
 """
