@@ -369,7 +369,7 @@ def incident_distinct_profile_approx(spark: SparkSession, base_dir: str) -> Data
     return approx_distinct_counts(incidents).select("column_name", "approx_distinct", "exact_nulls")
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- expected results in DuckDB SQL
 # DuckDB statements over views named like the input tables; the tests run
 # them beside the Spark jobs and compare the results.
 

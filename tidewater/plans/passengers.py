@@ -359,7 +359,7 @@ def passenger_band_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     return band_crosstab(_train(spark, base_dir))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- expected results in DuckDB SQL
 # DuckDB statements over views named like the input tables; the tests
 # compare them with the jobs above.
 

@@ -420,7 +420,7 @@ def weblog_auto_bucket_panels(
     )
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------- expected results in DuckDB SQL
 # DuckDB statements over a view named ``weblog_lines``; the tests compare
 # them with the jobs above.  The grammar text is shared; the time guard
 # spells out what the Spark time format accepts (one- or two-digit day and
