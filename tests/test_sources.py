@@ -49,3 +49,23 @@ def test_passenger_csv_doubled_quotes(spark, tmp_path):
     got = read_passenger_csv(spark, str(path)).orderBy("PassengerId").collect()
     assert got[0].Name == 'Day, Mrs. Di "Dee"' and got[0].Cabin == "B1 B2"
     assert got[1].Age is None and got[1].Fare is None and got[1].Embarked is None
+
+
+def test_log_files_read_whole_lines(spark, tmp_path):
+    from tidewater.plans.weblog import to_events
+    from tidewater.sources.logs import read_log_files
+
+    # Invented log file named like a CSV export.
+    path = tmp_path / "access.csv"
+    path.write_text("IP,Time,URL,Status\n10.0.0.1,[01/Nov/2017:10:00:00,GET /a,b HTTP/1.1,200\n")
+    lines = read_log_files(spark, str(tmp_path))
+    assert lines.count() == 2
+    assert [r.url for r in to_events(lines).collect()] == ["/a,b"]
+    assert lines.first().path.endswith("access.csv")
+
+
+def test_any_null_rows(spark):
+    from tidewater.operators.profile import any_null_rows
+
+    df = spark.createDataFrame([(1, None, 1.0), (2, "x", None), (3, "y", 2.0)], "id int, s string, d double")
+    assert sorted(r.id for r in any_null_rows(df, ["s", "d"]).collect()) == [1, 2]

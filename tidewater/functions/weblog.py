@@ -61,12 +61,6 @@ def log_fields_from_parts(parts: Column) -> tuple[Column, dict[str, Column]]:
     return matched, {name: fields[name] for name in LOG_FIELDS}
 
 
-def log_line_matches(message: Column | str) -> Column:
-    """True when the line holds a match of the grammar; false for null."""
-    c = F.col(message) if isinstance(message, str) else message
-    return F.coalesce(c.rlike(LOG_LINE_PATTERN), F.lit(False))
-
-
 def with_log_fields(df, message: str = "message", matched: str = "matched", extra=None):
     """Add ``matched`` and the six fields (null when unmatched) to ``df``.
 

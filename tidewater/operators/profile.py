@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _q(name: str) -> Column:
@@ -192,6 +192,14 @@ def value_counts(df: DataFrame, columns: Sequence[str], count_name: str = "rows"
     )
 
 
+def any_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where at least one of ``columns`` is null (a filter, no shuffle)."""
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | _q(c).isNull()
+    return df.where(cond)
+
+
 def mode(df: DataFrame, col: str, count_name: str = "rows") -> DataFrame:
     """The most frequent non-null value and its count; ties go to the smallest.
 
@@ -291,8 +299,3 @@ def gaussian_kde(df: DataFrame, group: str, col: str, points: int = 1000) -> Dat
             (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(norm))).alias("density"),
         )
     )
-
-
-def row_number_in(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """Number small, already limited rows in ``order`` from 1."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
