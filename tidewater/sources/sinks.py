@@ -21,12 +21,15 @@ def write_single_parquet(df: DataFrame, path: str, sort_by: list[str] | None = N
 def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Append rows to a Parquet table partitioned by ``partition_col``.
 
-    No shuffle: each task writes the dates it holds.  Input splits follow the
-    arrival files, so a task sees few dates; a hot date is spread over all the
-    tasks that hold it instead of landing in one.  Files are capped in rows.
+    A ``rebalance`` on the partition column clusters each value's rows
+    before writing, so every task writes few, large files instead of one
+    small file per value it happens to hold; adaptive execution splits a
+    value holding a large share of the rows over several tasks and merges
+    small ones.  Files are also capped in rows.
     """
     (
-        df.write.mode("append")
+        df.hint("rebalance", partition_col)
+        .write.mode("append")
         .option("maxRecordsPerFile", 5_000_000)
         .partitionBy(partition_col)
         .parquet(path)
