@@ -57,3 +57,19 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
 
     final = {(r.window_start.day, r.status): r.requests for r in stream.read_counts(spark, counts).collect()}
     assert final == {(1, 200): 2, (1, 404): 1, (2, 200): 2}  # the late event still counts
+
+
+def test_watermarked_counts_emit_closed_windows_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    counts, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    # Invented files: day 1, then day 3, which moves the watermark past day 1.
+    _drop(landing, "001.log", ["10.0.0.1,[01/Nov/2017:10:00:00,GET /a HTTP/1.1,200"] * 2)
+    stream.start_status_counts(spark, landing, counts, ckpt, available_now=True, watermark="1 hour").awaitTermination()
+    _drop(landing, "002.log", ["10.0.0.2,[03/Nov/2017:10:00:00,GET /b HTTP/1.1,200"])
+    for _ in range(2):
+        stream.start_status_counts(
+            spark, landing, counts, ckpt, available_now=True, watermark="1 hour"
+        ).awaitTermination()
+    rows = [(r.window_start.day, r.status, r.requests) for r in stream.read_counts(spark, counts).collect()]
+    assert rows == [(1, 200, 2)]  # day 3 is still open; day 1 is emitted exactly once
