@@ -145,3 +145,25 @@ def test_one_pass_grammar_equals_per_group_extraction(spark):
     assert got == want
     assert got[0][4] == "/a\u0001b\tc"
     assert got[3][1] == "1.1.1.1" and got[4][0] is False  # 999 is no octet; 99 follows a digit
+
+
+def test_auto_bucket_panels_equal_counts_at_the_chosen_buckets(spark, sf_dir):
+    events = weblog._events(spark, sf_dir)
+    panels = weblog.auto_bucket_panels(events, weblog.DASHBOARD_START, weblog.DASHBOARD_END, 50, 50)
+    rows = panels.collect()
+    interval, width = rows[0].interval, rows[0].status_width
+    assert {(r.interval, r.status_width) for r in rows} == {(interval, width)}
+    kept = weblog.in_range(events, weblog.DASHBOARD_START, weblog.DASHBOARD_END).collect()
+    expected = {}
+    for e in kept:
+        t = e.date_parsed
+        if interval == "week":
+            start = (t - dt.timedelta(days=t.weekday())).replace(hour=0, minute=0, second=0)
+        elif interval == "day":
+            start = t.replace(hour=0, minute=0, second=0)
+        else:
+            raise AssertionError(interval)
+        s = None if e.status is None else (e.status // width) * width
+        expected[(start, s)] = expected.get((start, s), 0) + 1
+    assert {(r.bucket_start, r.status_bucket): r.requests for r in rows} == expected
+    assert len({r.bucket_start for r in rows}) <= 50
