@@ -235,6 +235,19 @@ def unknown_code_share(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Every distinct row that occurs more than once, with its ``copies``.
+
+    A group-by over all columns with map-side combining, so a row repeated
+    many times is reduced on each task before the shuffle.
+    """
+    return (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def incident_totals(incidents: DataFrame) -> DataFrame:
     """All incident rows per district label, before any lookup."""
     return incidents.groupBy(fill_constant("DISTRICT", MISSING_DISTRICT).alias("DISTRICT")).agg(
@@ -301,6 +314,11 @@ def district_unknown_code_share(spark: SparkSession, base_dir: str) -> DataFrame
     return unknown_code_share(*_inputs(spark, base_dir))
 
 
+def incident_repeated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    incidents, _ = _inputs(spark, base_dir)
+    return repeated_rows(incidents)
+
+
 def district_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_counts(enrich_incidents(*_inputs(spark, base_dir)))
 
@@ -413,6 +431,10 @@ SELECT coalesce(DISTRICT, 'N/A') AS DISTRICT, count(*) AS incidents,
 FROM incidents GROUP BY 1
 """
 
+INCIDENT_REPEATED_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM incidents GROUP BY ALL HAVING count(*) > 1
+"""
+
 DISTRICT_MONTHLY_COUNTS_SQL = "WITH" + _ENRICHED_SQL + """
 SELECT DISTRICT, YEAR, MONTH, count(*) AS crimes FROM enriched GROUP BY DISTRICT, YEAR, MONTH
 """

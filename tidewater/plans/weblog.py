@@ -128,6 +128,17 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def reshipped_lines(lines: DataFrame) -> DataFrame:
+    """Per log file: lines shipped more than once and their extra copies.
+
+    Two grouped aggregates: copies per (path, line_no), then per path.
+    """
+    copies = lines.groupBy("path", "line_no").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return copies.groupBy("path").agg(
+        F.count(F.lit(1)).alias("reshipped_lines"), F.sum(F.col("n") - 1).alias("extra_copies")
+    )
+
+
 def ingest(lines: DataFrame, table_path: str) -> None:
     """Append the events of ``lines`` to the event table at ``table_path``."""
     append_partitioned(to_events(lines), table_path, "event_date")
@@ -373,6 +384,11 @@ def weblog_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_audit(read_table(spark, base_dir, "weblog_lines"))
 
 
+def weblog_reshipped_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    session.configure(spark)
+    return reshipped_lines(read_table(spark, base_dir, "weblog_lines"))
+
+
 def weblog_date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = _events(spark, base_dir)
     return ev.where(F.col("date_parsed").isNull()).select("message", "weblogdate", "ip", "url", "status")
@@ -482,6 +498,12 @@ SELECT path, count(*) AS lines, count(*) FILTER (WHERE matched) AS events,
 FROM flagged GROUP BY path
 """
 
+WEBLOG_RESHIPPED_LINES_SQL = """
+SELECT path, count(*) AS reshipped_lines, sum(n - 1) AS extra_copies
+FROM (SELECT path, line_no, count(*) AS n FROM weblog_lines GROUP BY ALL HAVING count(*) > 1)
+GROUP BY path
+"""
+
 WEBLOG_DATE_PARSE_FAILURES_SQL = "WITH" + EVENTS_SQL + """
 SELECT message, weblogdate, ip, url, status FROM events WHERE date_parsed IS NULL
 """
