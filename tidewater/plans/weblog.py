@@ -52,8 +52,17 @@ EVENT_SCHEMA = (
 )
 
 # The saved dashboard time range, both ends inclusive (UTC).
-DASHBOARD_START = dt.datetime(2017, 11, 7, 0, 0, 0)
-DASHBOARD_END = dt.datetime(2018, 3, 2, 23, 59, 0)
+DASHBOARD_START = dt.datetime(2017, 11, 7, 0, 0, 0, tzinfo=dt.timezone.utc)
+DASHBOARD_END = dt.datetime(2018, 3, 2, 23, 59, 0, tzinfo=dt.timezone.utc)
+
+
+def _utc(ts: dt.datetime) -> dt.datetime:
+    """A bound as an aware UTC instant; a naive bound is read as UTC.
+
+    Spark turns a naive literal into an instant with the Python process's
+    local zone, which would shift the range on a driver outside UTC.
+    """
+    return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
 
 
 # ------------------------------------------------------------------ parsing
@@ -168,8 +177,10 @@ def in_range(events: DataFrame, start: dt.datetime | None, end: dt.datetime | No
     """Events with ``start <= date_parsed <= end`` (null times are out)."""
     cond = F.col("date_parsed").isNotNull()
     if start is not None:
+        start = _utc(start)
         cond = cond & (F.col("date_parsed") >= F.lit(start)) & (F.col("event_date") >= F.lit(start.date()))
     if end is not None:
+        end = _utc(end)
         cond = cond & (F.col("date_parsed") <= F.lit(end)) & (F.col("event_date") <= F.lit(end.date()))
     return events.where(cond)
 
