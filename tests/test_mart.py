@@ -96,7 +96,7 @@ def test_mart_plan_broadcasts_dictionary_and_scans_once(spark, sf_dir):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("FileScan parquet") == 2  # facts once, dictionary once
+    assert plan.count("incidents.parquet") == 1  # the facts are scanned once
 
 
 def test_top10_pushes_district_filter_to_scan(spark, sf_dir):

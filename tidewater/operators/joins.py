@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Largest lookup side, in rows, that is shipped whole to every task.
@@ -11,12 +12,19 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The count is a small job over the lookup side (never the fact side).
-    Above the bound no hint is given and Spark chooses a shuffle join, with
-    AQE free to switch at run time.
+    The lookup side (never the fact side) is persisted and counted, so the
+    rows that are counted are the rows that get broadcast: a side derived
+    from an aggregation over a large table is computed once, not once for
+    the check and again for the join.  Above the bound the persisted copy is
+    released, no hint is given, and Spark chooses a shuffle join (AQE may
+    still switch at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def lookup_join(
