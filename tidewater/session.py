@@ -19,6 +19,10 @@ _PREFERRED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets adaptive execution coalesce the partitions of persisted results
+    # (small broadcast sides would otherwise keep one cached partition per
+    # shuffle partition).
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
