@@ -292,38 +292,46 @@ def district_crime_mart(spark: SparkSession, base_dir: str, out_path: str | None
 
 
 def offense_code_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One name and one crime type per offense code (greatest name wins)."""
     _, codes = _inputs(spark, base_dir)
     return offense_dictionary(codes)
 
 
 def offense_code_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dictionary audit: rows per code and their names, most repeated codes first."""
     _, codes = _inputs(spark, base_dir)
     return offense_duplicates(codes).orderBy(F.desc("rows"), F.asc("CODE"))
 
 
 def incident_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Used incidents (known code) with district filled and crime type attached."""
     return enrich_incidents(*_inputs(spark, base_dir))
 
 
 def district_incident_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All incident rows per district label, before the dictionary lookup."""
     incidents, _ = _inputs(spark, base_dir)
     return incident_totals(incidents)
 
 
 def district_unknown_code_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district, incidents the mart drops for a null or unknown code."""
     return unknown_code_share(*_inputs(spark, base_dir))
 
 
 def incident_repeated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incident rows that occur more than once, with their number of copies."""
     incidents, _ = _inputs(spark, base_dir)
     return repeated_rows(incidents)
 
 
 def district_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Used incidents per district and calendar month."""
     return monthly_counts(enrich_incidents(*_inputs(spark, base_dir)))
 
 
 def district_monthly_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower median of each district's monthly incident counts."""
     m = district_metrics(enrich_incidents(*_inputs(spark, base_dir)))
     return m.select("DISTRICT", "crimes_monthly")
 
@@ -349,40 +357,48 @@ def district_monthly_median_sql(
 
 
 def district_crime_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Used incidents per district and crime type."""
     return crime_type_counts(enrich_incidents(*_inputs(spark, base_dir)))
 
 
 def district_top_crime_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each district's three most frequent crime types as one ordered text."""
     m = district_metrics(enrich_incidents(*_inputs(spark, base_dir)))
     return m.select("DISTRICT", "frequent_crime_types")
 
 
 def district_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean valid coordinates per district, with the number of valid rows."""
     m = district_metrics(enrich_incidents(*_inputs(spark, base_dir)))
     return m.where(F.col("valid_rows") > 0).select("DISTRICT", "lat", "lng", "valid_rows")
 
 
 def district_top10_crime_types(spark: SparkSession, base_dir: str, district: str = "C1") -> DataFrame:
+    """The ten most frequent crime types of one district, ranked."""
     incidents, codes = _inputs(spark, base_dir)
     return district_top_types(incidents, codes, district, 10)
 
 
 def incident_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls per incident column, beside the table's row count."""
     incidents, _ = _inputs(spark, base_dir)
     return null_counts(incidents).select("column_name", "null_count", "rows")
 
 
 def invalid_coordinate_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with valid coordinates, rows with missing or sentinel ones, and all rows."""
     incidents, _ = _inputs(spark, base_dir)
     return coordinate_quality(incidents)
 
 
 def distinct_coordinate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per distinct coordinate pair, sentinels and nulls included."""
     incidents, _ = _inputs(spark, base_dir)
     return coordinate_pairs(incidents)
 
 
 def incident_distinct_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct values and exact nulls per incident column."""
     incidents, _ = _inputs(spark, base_dir)
     return approx_distinct_counts(incidents).select("column_name", "approx_distinct", "exact_nulls")
 

@@ -269,93 +269,115 @@ def _stacked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passenger_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled and unlabelled passengers stacked, label null for the latter."""
     return _stacked(spark, base_dir)
 
 
 def unlabelled_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stacked rows to be scored, without the label column."""
     return unlabelled(_stacked(spark, base_dir))
 
 
 def passenger_schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, type and filled count of each stacked column."""
     prof = schema_profile(_stacked(spark, base_dir))
     return prof.select(F.col("position").cast("int"), "column_name", "data_type", "non_null", "rows")
 
 
 def passenger_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls per stacked column, as counts and rounded percentages."""
     return null_profile(_stacked(spark, base_dir))
 
 
 def passenger_null_map(spark: SparkSession, base_dir: str, block: int = 100) -> DataFrame:
+    """Nulls per block of passenger ids and column, zeros included."""
     stacked = _stacked(spark, base_dir)
     return block_null_map(stacked, "PassengerId", block, PASSENGER_COLUMNS[1:])
 
 
 def passenger_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct values per stacked column."""
     return distinct_counts(_stacked(spark, base_dir)).select("column_name", "distinct_values")
 
 
 def passenger_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per value of the categorical passenger columns."""
     cols = ["Survived", "Pclass", "Sex", "SibSp", "Parch", "Embarked"]
     return value_counts(_stacked(spark, base_dir), cols, "passengers")
 
 
 def passenger_value_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentage share of each value among labelled passengers."""
     return value_shares(_train(spark, base_dir), ["Survived", "Pclass", "Sex", "Embarked"])
 
 
 def survival_rate_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival percentage within each class and within each sex."""
     return rate_within_groups(_train(spark, base_dir), ["Pclass", "Sex"])
 
 
 def survival_share_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survivors of each sex as a percentage of all labelled passengers."""
     return share_of_total(_train(spark, base_dir), "Sex")
 
 
 def passenger_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of the numeric columns."""
     return describe_numeric(_stacked(spark, base_dir), ["Age", "Fare", "SibSp", "Parch"])
 
 
 def passenger_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based quartiles of age and fare."""
     return approx_quartiles(_stacked(spark, base_dir), ["Age", "Fare"])
 
 
 def embarked_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most common port of embarkation (ties to the smallest)."""
     return mode(_stacked(spark, base_dir), "Embarked", "passengers")
 
 
 def age_median_by_sex_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median age per sex and class, the fill values for missing ages."""
     return group_median(_stacked(spark, base_dir), ["Sex", "Pclass"], "Age")
 
 
 def passenger_age_imputed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ages filled from the sex-and-class median, then the overall median."""
     return impute_age(_stacked(spark, base_dir))
 
 
 def age_histogram(spark: SparkSession, base_dir: str, bins: int = 30) -> DataFrame:
+    """Equal-width age histogram scaled to a density."""
     return equal_width_histogram(_stacked(spark, base_dir), "Age", bins)
 
 
 def age_density_by_class(spark: SparkSession, base_dir: str, points: int = 1000) -> DataFrame:
+    """Gaussian kernel density of age in each class (labelled rows)."""
     return gaussian_kde(_train(spark, base_dir), "Pclass", "Age", points)
 
 
 def class_density_by_sex(spark: SparkSession, base_dir: str, points: int = 1000) -> DataFrame:
+    """Gaussian kernel density of class within each sex."""
     return gaussian_kde(_stacked(spark, base_dir), "Sex", "Pclass", points)
 
 
 def title_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title word counts with weights relative to the commonest word."""
     return title_term_weights(_stacked(spark, base_dir))
 
 
 def passenger_survivors_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survivors beside total passengers per title."""
     return survivors_by_title(_stacked(spark, base_dir))
 
 
 def passenger_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled passengers per age, sibling, parent and fare band, empty bands included."""
     return band_counts(_train(spark, base_dir))
 
 
 def passenger_band_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survivor and non-survivor counts per band and port."""
     return band_crosstab(_train(spark, base_dir))
 
 

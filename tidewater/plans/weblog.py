@@ -374,6 +374,7 @@ def _dashboard_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weblog_parse_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log line with its match flag and the six captured fields."""
     session.configure(spark)
     return parse_lines(read_table(spark, base_dir, "weblog_lines"))
 
@@ -391,57 +392,69 @@ def weblog_ingest(spark: SparkSession, base_dir: str, table_path: str | None = N
 
 
 def weblog_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log file: lines, events kept, junk lines dropped, unreadable times."""
     session.configure(spark)
     return ingest_audit(read_table(spark, base_dir, "weblog_lines"))
 
 
 def weblog_reshipped_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log file: lines shipped more than once and their extra copies."""
     session.configure(spark)
     return reshipped_lines(read_table(spark, base_dir, "weblog_lines"))
 
 
 def weblog_date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose request time could not be read."""
     ev = _events(spark, base_dir)
     return ev.where(F.col("date_parsed").isNull()).select("message", "weblogdate", "ip", "url", "status")
 
 
 def weblog_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per UTC day over the whole log."""
     return daily_counts(_events(spark, base_dir))
 
 
 def weblog_status_counts(spark: SparkSession, base_dir: str, width: int = 1) -> DataFrame:
+    """Events per status bucket over the whole log, null status included."""
     return status_counts(_events(spark, base_dir), width)
 
 
 def weblog_weekly_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per Monday-starting week and status in the dashboard range."""
     return status_over_time(_dashboard_events(spark, base_dir), "week", 1, "week_start")
 
 
 def weblog_hourly_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per UTC hour and status in the dashboard range."""
     return status_over_time(_dashboard_events(spark, base_dir), "hour", 1, "hour_start")
 
 
 def weblog_dashboard(
     spark: SparkSession, base_dir: str, interval: str = "day", width: int = 1
 ) -> DataFrame:
+    """Events per day and status in the dashboard range, plus the total tile."""
     return status_table_with_total(_dashboard_events(spark, base_dir), interval, width, "day")
 
 
 def weblog_event_listing(spark: SparkSession, base_dir: str, n: int = 500) -> DataFrame:
+    """The oldest events in the dashboard range with their parsed fields."""
     return event_listing(_dashboard_events(spark, base_dir), n)
 
 
 def weblog_top_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten busiest client addresses in the dashboard range, with shares."""
     return top_values(_dashboard_events(spark, base_dir), "ip", 10)
 
 
 def weblog_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most requested URLs in the dashboard range, with shares."""
     return top_values(_dashboard_events(spark, base_dir), "url", 10)
 
 
 def weblog_auto_bucket_panels(
     spark: SparkSession, base_dir: str, time_bars: int = 50, status_bars: int = 50
 ) -> DataFrame:
+    """Status-over-time counts with automatically chosen time and status buckets."""
     return auto_bucket_panels(
         _events(spark, base_dir), DASHBOARD_START, DASHBOARD_END, time_bars, status_bars
     )
