@@ -61,3 +61,26 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+# DuckDB type names and the Spark types they stand for.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": ("timestamp", "timestamp_ntz"),
+    "VARCHAR[]": "array<string>",
+}
+
+
+def assert_same_schema(df, con, sql: str):
+    """Column names and types of ``df`` equal those of the DuckDB statement."""
+    want = con.execute(f"DESCRIBE {sql}").fetchall()
+    got = df.dtypes
+    assert [c for c, _ in got] == [r[0] for r in want]
+    for (c, t), r in zip(got, want):
+        expected = DUCK_TO_SPARK.get(r[1], r[1])
+        assert t in expected if isinstance(expected, tuple) else t == expected, (c, t, r[1])

@@ -419,7 +419,7 @@ types(position, column_name, data_type) AS (VALUES
     (8, 'Parch', 'int'), (9, 'Ticket', 'string'), (10, 'Fare', 'double'),
     (11, 'Cabin', 'string'), (12, 'Embarked', 'string')),
 counts AS (""" + _unpivot_counts("count({c})", "non_null") + """)
-SELECT CAST(t.position AS INTEGER), t.column_name, t.data_type, c.non_null,
+SELECT CAST(t.position AS INTEGER) AS position, t.column_name, t.data_type, c.non_null,
        (SELECT count(*) FROM stacked) AS rows
 FROM types t JOIN counts c USING (column_name)
 """

@@ -495,9 +495,10 @@ kept AS (
 
 WEBLOG_PARSE_LINES_SQL = "WITH" + EVENTS_SQL + """
 SELECT path, line_no, matched,
-       CASE WHEN matched THEN ip END, CASE WHEN matched THEN weblogdate END,
-       CASE WHEN matched THEN http_method END, CASE WHEN matched THEN url END,
-       CASE WHEN matched THEN http_version END, CASE WHEN matched THEN status_text END
+       CASE WHEN matched THEN ip END AS ip, CASE WHEN matched THEN weblogdate END AS weblogdate,
+       CASE WHEN matched THEN http_method END AS http_method, CASE WHEN matched THEN url END AS url,
+       CASE WHEN matched THEN http_version END AS http_version,
+       CASE WHEN matched THEN status_text END AS status_text
 FROM parsed
 """
 
@@ -523,7 +524,7 @@ FROM flagged GROUP BY path
 """
 
 WEBLOG_RESHIPPED_LINES_SQL = """
-SELECT path, count(*) AS reshipped_lines, sum(n - 1) AS extra_copies
+SELECT path, count(*) AS reshipped_lines, CAST(sum(n - 1) AS BIGINT) AS extra_copies
 FROM (SELECT path, line_no, count(*) AS n FROM weblog_lines GROUP BY ALL HAVING count(*) > 1)
 GROUP BY path
 """
