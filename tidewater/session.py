@@ -39,21 +39,21 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and written tables.
 
-    Read from ``spark.checkpoint.dir`` (the folder every executor can reach).
-    When it is unset and Spark runs in local mode, a fresh folder is created
-    and registered as the checkpoint directory; on a cluster an unset value is
-    an error, because a machine-local folder would not survive executor loss.
+    Read from ``spark.checkpoint.dir`` (the folder every executor can reach),
+    or from the context's checkpoint folder when one was registered.  When
+    neither exists and Spark runs in local mode, a fresh folder is
+    registered as the checkpoint folder, so later calls in the session find
+    the same one; on a cluster an unset value is an error, because a
+    machine-local folder would not survive executor loss.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="tidewater-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
