@@ -8,7 +8,15 @@ import os
 
 import duckdb
 
-TABLES = ("offense_codes", "incidents", "weblog_lines", "passengers_train", "passengers_test")
+TABLES = (
+    "offense_codes",
+    "incidents",
+    "weblog_lines",
+    "passengers_train",
+    "passengers_test",
+    "documents",
+    "pages",
+)
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
