@@ -1,4 +1,3 @@
-import numpy as np
 import pytest
 
 from tests.oracle import assert_same, duck
@@ -32,14 +31,6 @@ def test_empty_list_and_empty_pages(spark):
     assert judged(spark, [], [("a.org/", "block")]) == []
 
 
-def test_filter_has_no_false_negatives(spark):
-    keys = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 5000)
-    words = url_filter.bloom_words(spark.createDataFrame([(int(k),) for k in keys], "key long"))
-    assert url_filter.possibly_listed(words, keys).all()
-    others = np.random.default_rng(2).integers(-(1 << 63), 1 << 63, 50_000)
-    assert url_filter.possibly_listed(words, others).mean() < 0.01
-
-
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, folder, request):
     base = request.getfixturevalue(folder)

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater.llm.bloom import bloom_words, maybe_contains
 from tidewater.llm.components import connected_components
 from tidewater.llm.storage import materialize, shuffle_partitions, table
 from tidewater.llm.textblocks import blocks, mix, shingle_sets
@@ -168,9 +169,13 @@ def shingle_support(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return materialize(tallied, "shingle_support")
 
 
-def _set_rows(width: int):
+def _set_rows(width: int, wanted):
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_contains(wanted.value, batch.column("key").to_numpy())))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(chosen(batches), "text"):
             sets = list(shingle_sets(block, width))
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
@@ -360,11 +365,13 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOL
         hopeful.groupBy("n", "a", "b").agg(F.min("doc_id").alias("id")).where("id is not null"), "distinct_sets"
     )
     # Different sets of one or two shingles cannot reach the threshold.
-    asked = same.where("n > 2").select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(
-        docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(_set_rows(width), "id long, tokens array<long>").distinct(),
-        "shingle_sets",
+    asked = same.where("n > 2").select("id").distinct()
+    # Only the sets of documents that may be asked for are shuffled, not all texts.
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom_words(asked.select(F.xxhash64("id").alias("key"))))
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(
+        _set_rows(width, wanted), "id long, tokens array<long>"
     )
+    sets = materialize(found.join(asked, "id").distinct(), "shingle_sets")
     linked = similar_components(sets, percent)
     groups = same.join(linked, "id", "left").select("n", "a", "b", F.coalesce("component", "id").alias("component"))
     return facts.join(groups, ["n", "a", "b"], "left").select(

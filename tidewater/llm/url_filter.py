@@ -12,16 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidewater.llm.bloom import bloom_words, maybe_contains
 from tidewater.llm.storage import table
 
-# 512-bit blocks; 4 MB in all, whatever the length of the list.
-BLOCKS = 1 << 16
-_WORDS = 8
-
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 SITE_RULES = (
@@ -56,40 +52,6 @@ def _entries(rules: DataFrame) -> DataFrame:
     )
 
 
-def _bits(key: Column) -> list[Column]:
-    """The word of its block and the bit in it, for each of the four bits that a key sets."""
-    out = []
-    for i in range(4):
-        part = F.shiftrightunsigned(key, 16 + 9 * i)
-        out.append(F.struct((F.pmod(key, F.lit(BLOCKS)) * _WORDS + F.pmod(part, F.lit(_WORDS))).alias("word"), F.pmod(F.shiftrightunsigned(part, 3), F.lit(64)).cast("int").alias("bit")))
-    return out
-
-
-def bloom_words(keys: DataFrame) -> np.ndarray:
-    """The filter over the column ``key``: at most ``BLOCKS`` * 8 words of 64 bits."""
-    set_words = (
-        keys.select(F.explode(F.array(*_bits(F.col("key")))).alias("b"))
-        .groupBy("b.word")
-        .agg(F.expr("bit_or(shiftleft(1L, b.bit))").alias("bits"))
-        .collect()
-    )
-    words = np.zeros(BLOCKS * _WORDS, np.int64)
-    for r in set_words:
-        words[r["word"]] = r["bits"]
-    return words.view(np.uint64)
-
-
-def possibly_listed(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key may be in the filter; never false for a listed one."""
-    keys = keys.astype(np.int64)
-    home, raw, out = (keys % BLOCKS) * _WORDS, keys.view(np.uint64), np.ones(len(keys), bool)
-    for i in range(4):
-        part = raw >> np.uint64(16 + 9 * i)
-        word = words[home + (part % np.uint64(_WORDS)).astype(np.int64)]
-        out &= (word >> ((part >> np.uint64(3)) % np.uint64(64))) & np.uint64(1) == 1
-    return out
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``page_id`` and ``url``.
 
@@ -109,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
     @F.pandas_udf("boolean")
     def possible(key: pd.Series) -> pd.Series:
-        return pd.Series(possibly_listed(filter_words.value, key.to_numpy()))
+        return pd.Series(maybe_contains(filter_words.value, key.to_numpy()))
 
     parts = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     if not shape_list:
