@@ -272,9 +272,11 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _links_between(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_between(keys: DataFrame, sets: DataFrame, percent: int, only_largest: bool) -> DataFrame:
     """Links between different components that still share keys.
 
+    With ``only_largest``, just the largest component of each key is asked.
+
     ``keys`` has ``key``, ``id``, ``n`` and ``component``.  The members of the
     smaller component ask the larger one.  Asking sets and members are both
     cut into blocks, so neither a large component nor many asking sets meet
@@ -282,8 +284,9 @@ def _links_between(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     weight = keys.select("id", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
     here = keys.groupBy("key", "component").agg(F.min("n").alias("low"), F.max("n").alias("high")).join(weight, "component")
-    several = here.groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1").select("key")
-    here = here.join(several, "key").select("key", F.col("component").alias("cluster"), F.col("members").alias("larger"), "low", "high")
+    if only_largest:
+        here = here.groupBy("key").agg(F.max(F.struct("members", "component", "low", "high")).alias("top")).select("key", "top.*")
+    here = here.select("key", F.col("component").alias("cluster"), F.col("members").alias("larger"), "low", "high")
     asks = materialize(
         keys.join(weight, "component")
         .join(here, "key")
@@ -336,18 +339,25 @@ def similar_components(sets: DataFrame, percent: int = THRESHOLD) -> DataFrame:
         .where(_similar("tokens", "other", percent))
         .select(F.col("id").alias("a"), F.col("centre").alias("b"))
     )
-    stars = materialize(connected_components(links, "star_links"), "stars")
-    labelled = materialize(
-        keys.select("key", "id", "n").join(stars, "id", "left").withColumn("component", F.coalesce("component", "id")),
-        "labelled_keys",
-    )
-    merged = connected_components(_links_between(labelled, sets, percent), "component_links").select(
-        F.col("id").alias("component"), F.col("component").alias("whole")
-    )
-    return (
-        stars.join(merged, "component", "full")
-        .select(F.coalesce("id", "component").alias("id"), F.coalesce("whole", "component").alias("component"))
-    )
+    linked = materialize(connected_components(links, "star_links"), "linked_sets")
+    # Most sets that a star missed belong to the largest component they meet;
+    # joining those first leaves few components for the complete comparison.
+    for only_largest in (True, False):
+        labelled = materialize(
+            keys.select("key", "id", "n").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")),
+            "labelled_keys",
+        )
+        links = _links_between(labelled, sets, percent, only_largest)
+        merged = connected_components(links, "component_links").select(
+            F.col("id").alias("component"), F.col("component").alias("whole")
+        )
+        linked = materialize(
+            linked.join(merged, "component", "full").select(
+                F.coalesce("id", "component").alias("id"), F.coalesce("whole", "component").alias("component")
+            ),
+            "linked_sets",
+        )
+    return linked
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOLD) -> DataFrame:
