@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import lookup_join
 from tidewater.plans import mart
 from tidewater.sources.tables import INCIDENTS_SCHEMA, OFFENSE_CODES_SCHEMA
 
@@ -130,3 +131,21 @@ def test_top_k_per_group_breaks_ties_by_the_last_key(spark):
     assert got == [("d1", 1, "c"), ("d1", 2, "a"), ("d1", 3, "b"), ("d2", 1, "x")]
     names = spark.createDataFrame([(1, None), (1, "B"), (1, "a"), (2, None)], "k int, v string")
     assert sorted((r.k, r.v) for r in keep_greatest(names, ["k"], "v").collect()) == [(1, "a"), (2, None)]
+
+
+def test_replaced_dictionary_takes_effect(spark, tmp_path):
+    facts = spark.createDataFrame([("I1", 1, "A", None, None)], "INCIDENT_NUMBER string, OFFENSE_CODE int, DISTRICT string, Lat double, Long double")
+    seen = []
+    for name in ("OLD", "NEW"):
+        path = str(tmp_path / "codes")
+        spark.createDataFrame([(1, name)], "CODE int, NAME string").write.mode("overwrite").parquet(path)
+        dictionary = mart.offense_dictionary(spark.read.parquet(path))
+        seen.append(lookup_join(facts, dictionary.withColumnRenamed("CODE", "OFFENSE_CODE"), "OFFENSE_CODE").first()["NAME"])
+    assert seen == ["OLD", "NEW"]
+
+
+def test_marts_of_different_inputs_stay_apart(spark, data_root, sf_dir):
+    first = mart.district_crime_mart(spark, sf_dir)
+    before = first.collect()
+    mart.district_crime_mart(spark, f"{data_root}/sf0.001")
+    assert first.collect() == before

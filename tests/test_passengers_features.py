@@ -131,3 +131,9 @@ def test_approx_distinct_within_bound(spark, sf_dir):
     for c in incidents.columns:
         e, a = exact[c], approx[c].approx_distinct
         assert abs(a - e) <= (2 if e < 40 else 0.05 * e), c
+
+
+def test_histogram_edges_belong_to_the_bin_they_start(spark):
+    ages = spark.createDataFrame([(0.0,), (46.0,), (92.0,)], "Age double")
+    bins = {r.bin: r.passengers for r in equal_width_histogram(ages, "Age").collect()}
+    assert bins[1] == bins[16] == bins[30] == 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidewater.sources.csv import read_incident_csv, read_passenger_csv
+from tidewater.sources.csv import read_csv_strict, read_incident_csv, read_passenger_csv
 
 HEADER = "INCIDENT_NUMBER,OFFENSE_CODE,DISTRICT,REPORTING_AREA,SHOOTING,OCCURRED_ON_DATE,YEAR,MONTH,DAY_OF_WEEK,HOUR,UCR_PART,STREET,Lat,Long"
 
@@ -69,3 +69,8 @@ def test_any_null_rows(spark):
 
     df = spark.createDataFrame([(1, None, 1.0), (2, "x", None), (3, "y", 2.0)], "id int, s string, d double")
     assert sorted(r.id for r in any_null_rows(df, ["s", "d"]).collect()) == [1, 2]
+
+
+def test_strict_csv_keeps_doubled_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('S,N\n"THE ""OLD"" ST, N",1\n')
+    assert read_csv_strict(spark, str(tmp_path / "a.csv"), "S string, N int").first()["S"] == 'THE "OLD" ST, N'

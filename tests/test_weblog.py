@@ -167,3 +167,9 @@ def test_auto_bucket_panels_equal_counts_at_the_chosen_buckets(spark, sf_dir):
         expected[(start, s)] = expected.get((start, s), 0) + 1
     assert {(r.bucket_start, r.status_bucket): r.requests for r in rows} == expected
     assert len({r.bucket_start for r in rows}) <= 50
+
+
+def test_empty_range_has_a_total_of_zero(spark):
+    events = spark.createDataFrame([], "date_parsed timestamp, status int")
+    rows = [tuple(r) for r in weblog.status_table_with_total(events).collect()]
+    assert rows == [(None, None, 0, True)]

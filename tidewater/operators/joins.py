@@ -2,42 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame
 
-# Largest lookup side, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The lookup side (never the fact side) is persisted and counted, so the
-    rows that are counted are the rows that get broadcast: a side derived
-    from an aggregation over a large table is computed once, not once for
-    the check and again for the join.  Above the bound the persisted copy is
-    released, no hint is given, and Spark chooses a shuffle join (AQE may
-    still switch at run time).
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Equi-join a fact table to a deduplicated lookup table.
 
-    The lookup side is broadcast behind a size check, so the fact table is
-    joined where it lies, without a shuffle.  With ``inner``, facts whose key
-    is null or unknown drop out.
+    Spark broadcasts a lookup side whose size in bytes is below its threshold,
+    known from the files or measured at run time, and shuffles it otherwise.
+    Nothing is kept between calls, so a replaced lookup file takes effect at
+    once.  With ``inner``, facts whose key is null or unknown drop out.
     """
-    return fact.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
+    return fact.join(dim, on, how)

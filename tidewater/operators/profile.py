@@ -240,7 +240,11 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     w = (hi - lo) / bins
-    idx = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(bins))
+    near = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(bins))
+    # The division may round across an edge; the computed edges decide.
+    below = F.col("v") < F.lit(lo) + (near - 1) * F.lit(w)
+    above = (F.col("v") >= F.lit(lo) + near * F.lit(w)) & (near < bins)
+    idx = near - below.cast("int") + above.cast("int")
     counts = vals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("c"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     filled = F.coalesce(F.col("c"), F.lit(0)).cast("bigint")
@@ -260,13 +264,10 @@ def gaussian_kde(df: DataFrame, group: str, col: str, points: int = 1000) -> Dat
     standard deviation ``s``; the grid spans min - r/2 to max + r/2 with
     ``r = max - min``, both ends included.  Rows are first reduced to
     (group, value, weight), so the kernel sum runs over distinct values, not
-    rows, and those are spread over all tasks by their hash.  The grid (one
-    row per group and point) is broadcast behind a size check, each task adds
-    its values' kernels per grid point, and partial sums are combined before
-    the shuffle.  Groups with fewer than two values or no spread give no rows.
+    rows, and those are spread over all tasks by their hash.  One row per
+    group joins them and is expanded to the grid there; partial sums per grid
+    point are combined before the shuffle.  Groups with fewer than two values or no spread give no rows.
     """
-    from tidewater.operators.joins import broadcast_if_small
-
     vals = df.select(_q(group).alias("g"), _q(col).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull()
     )
@@ -278,18 +279,20 @@ def gaussian_kde(df: DataFrame, group: str, col: str, points: int = 1000) -> Dat
         F.max("v").alias("mx"),
     ).where((F.col("n") >= 2) & (F.col("s") > 0))
     r = F.col("mx") - F.col("mn")
-    grid = stats.select(
+    groups = stats.select(
         "g",
         "n",
         (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h"),
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
         (F.col("mn") - r / 2).alias("lo"),
         (r * 2 / F.lit(points - 1)).alias("step"),
-    ).select("g", "n", "h", "point", (F.col("lo") + (F.col("point") - 1) * F.col("step")).alias("x"))
+    )
+    x = F.col("lo") + (F.col("point") - 1) * F.col("step")
     norm = math.sqrt(2 * math.pi)
     kernel = F.col("k") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)
     return (
-        weights.join(broadcast_if_small(grid), "g")
+        weights.join(groups, "g")
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        .withColumn("x", x)
         .groupBy("g", "point", "x", "n", "h")
         .agg(F.sum(kernel).alias("ksum"))
         .select(

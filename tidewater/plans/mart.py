@@ -6,7 +6,7 @@ the number of incidents, the median number of incidents per month, the
 three most frequent crime types, and the mean coordinates.
 
 Plan shape.  The fact table is scanned once, joined map-side to the
-deduplicated dictionary (broadcast behind a size check) and reduced to one
+deduplicated dictionary (broadcast if small) and reduced to one
 row per (district, year, month, crime type) with partial aggregation on
 every task.  That shuffle is keyed on all four columns, so a district
 holding a large share of the rows is spread over many reducers.  The
@@ -18,12 +18,14 @@ between metric branches.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater import session
 from tidewater.functions.text import fill_constant, prefix_before
 from tidewater.operators.joins import lookup_join
-from tidewater.operators.profile import approx_distinct_counts, null_counts
+from tidewater.operators.profile import any_null_rows, approx_distinct_counts, null_counts
 from tidewater.operators.ranking import keep_greatest, top_n
 from tidewater.sources.sinks import write_single_parquet
 from tidewater.sources.tables import read_table
@@ -282,10 +284,10 @@ def district_crime_mart(spark: SparkSession, base_dir: str, out_path: str | None
     """Build the mart and overwrite ``out_path`` with one sorted Parquet file.
 
     Returns the written result read back.  Without ``out_path`` the output
-    goes to ``district_crime_mart`` below the shared working folder.
+    goes below the shared working folder, to one place for each input folder.
     """
     incidents, codes = _inputs(spark, base_dir)
-    out_path = out_path or session.work_path(spark, "district_crime_mart")
+    out_path = out_path or session.work_path(spark, "district_crime_mart", hashlib.sha1(base_dir.encode()).hexdigest()[:16])
     mart = district_mart(incidents, codes)
     write_single_parquet(mart, out_path, sort_by=["DISTRICT"])
     return spark.read.parquet(out_path)
@@ -303,6 +305,34 @@ def offense_code_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return offense_duplicates(codes).orderBy(F.desc("rows"), F.asc("CODE"))
 
 
+def missing_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dictionary and incident rows without a code, name or district, and which they lack."""
+    incidents, codes = _inputs(spark, base_dir)
+
+    def lacking(rows: DataFrame, source: str, *columns: str) -> DataFrame:
+        names = F.array_compact(F.array(*(F.when(F.col(c).isNull(), c) for c in sorted(columns))))
+        return any_null_rows(rows, list(columns)).select(F.lit(source).alias("source"), "*", names.alias("missing"))
+
+    entries = lacking(codes, "offense_codes", "CODE", "NAME").select("source", "CODE", "NAME", "missing")
+    reports = lacking(incidents, "incidents", "DISTRICT", "OFFENSE_CODE").select(
+        "source", F.col("OFFENSE_CODE").alias("CODE"), "INCIDENT_NUMBER", "DISTRICT", "missing"
+    )
+    return entries.unionByName(reports, allowMissingColumns=True).select(
+        "source", "CODE", "NAME", "INCIDENT_NUMBER", "DISTRICT", "missing"
+    )
+
+
+MISSING_KEY_ROWS_SQL = """
+SELECT 'offense_codes' AS source, CODE, NAME, NULL::VARCHAR AS INCIDENT_NUMBER, NULL::VARCHAR AS DISTRICT,
+       list_filter([CASE WHEN CODE IS NULL THEN 'CODE' END, CASE WHEN NAME IS NULL THEN 'NAME' END], lambda x: x IS NOT NULL) AS missing
+FROM offense_codes WHERE CODE IS NULL OR NAME IS NULL
+UNION ALL
+SELECT 'incidents', OFFENSE_CODE, NULL, INCIDENT_NUMBER, DISTRICT,
+       list_filter([CASE WHEN DISTRICT IS NULL THEN 'DISTRICT' END, CASE WHEN OFFENSE_CODE IS NULL THEN 'OFFENSE_CODE' END], lambda x: x IS NOT NULL)
+FROM incidents WHERE DISTRICT IS NULL OR OFFENSE_CODE IS NULL
+"""
+
+
 def incident_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Used incidents (known code) with district filled and crime type attached."""
     return enrich_incidents(*_inputs(spark, base_dir))

@@ -25,7 +25,6 @@ from tidewater.functions.bands import (
 )
 from tidewater.functions.numeric import percent, percent_round
 from tidewater.functions.text import extract_title, split_words
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.profile import (
     approx_quartiles,
     block_null_map,
@@ -88,7 +87,7 @@ def value_shares(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     counts = value_counts(df, columns, "n")
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
-    return counts.join(broadcast_if_small(totals), "column_name").select(
+    return counts.join(totals, "column_name").select(
         "column_name", "value", percent(F.col("n"), F.col("total")).alias("share_percent")
     )
 
@@ -151,8 +150,7 @@ def impute_age(stacked: DataFrame) -> DataFrame:
     Age): the group median is a frequency-weighted percentile of it, and the
     overall median after the group fill is a weighted percentile over the
     same cells with each group's missing ages counted at its median.  The
-    group medians (one row per group) are joined back to the rows, broadcast
-    behind a size check; null keys match null keys.  The table is scanned
+    group medians (one row per group) are joined back to the rows; null keys match null keys.  The table is scanned
     twice in all: once for the counts, once for the rows.
     """
     cells = stacked.groupBy("Sex", "Pclass", "Age").agg(F.count(F.lit(1)).alias("k"))
@@ -162,7 +160,6 @@ def impute_age(stacked: DataFrame) -> DataFrame:
         .agg(F.percentile("Age", 0.5, F.col("k")).alias("age_median"))
         .select(F.col("Sex").alias("m_sex"), F.col("Pclass").alias("m_pclass"), "age_median")
     )
-    med = broadcast_if_small(med)
 
     def with_median(df: DataFrame) -> DataFrame:
         cond = df["Sex"].eqNullSafe(F.col("m_sex")) & df["Pclass"].eqNullSafe(F.col("m_pclass"))
@@ -511,7 +508,7 @@ st AS (
 ),
 bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(1, 31) t(b)),
 binned AS (
-    SELECT least(CAST(floor((Age - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 30) AS bin
+    SELECT (SELECT max(b) FROM range(1, 31) t(b) WHERE Age >= lo + (b - 1) * ((hi - lo) / 30)) AS bin
     FROM stacked, st WHERE Age IS NOT NULL
 )
 SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 30 AS bin_start, lo + bins.bin * (hi - lo) / 30 AS bin_end,

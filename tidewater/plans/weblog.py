@@ -241,17 +241,16 @@ def status_table_with_total(
 ) -> DataFrame:
     """``status_over_time`` plus one grand-total row (bucket and status null).
 
-    One aggregation over grouping sets ``((bucket, status), ())``; the total
-    row is told apart by ``grouping_id``, so a null status stays a group.
+    The total adds up the grouped counts, whose shuffle Spark reuses, and is 0
+    when there are no events.
     """
     keyed = events.select(
         time_bucket("date_parsed", interval).alias(bucket_name),
         status_bucket("status", width).alias("status"),
     )
-    return keyed.groupingSets([[bucket_name, "status"], []], bucket_name, "status").agg(
-        F.count(F.lit(1)).alias("requests"),
-        (F.grouping_id() > 0).alias("is_total"),
-    ).select(bucket_name, "status", "requests", "is_total")
+    counts = keyed.groupBy(bucket_name, "status").agg(F.count(F.lit(1)).alias("requests"))
+    total = counts.agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), F.lit(True).alias("is_total"))
+    return counts.withColumn("is_total", F.lit(False)).unionByName(total, allowMissingColumns=True)
 
 
 def top_values(events: DataFrame, col: str, n: int = 10) -> DataFrame:
