@@ -1,7 +1,9 @@
 import os
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from tidewater.llm import jaccard_join
 
@@ -77,3 +79,31 @@ def test_documents_match_brute_force(spark, sf_dir):
     rows = pq.read_table(os.path.join(sf_dir, "documents.parquet"), columns=["doc_id", "text"]).to_pylist()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.document_near_copies(spark, sf_dir).collect()}
     assert got == brute([(r["doc_id"], r["text"]) for r in rows])
+
+
+@pytest.mark.parametrize("block", [512, 7])
+def test_sets_near_the_threshold_miss_no_link(spark, monkeypatch, block):
+    """Sets that differ from a common one by about as much as a link allows, and chains of them."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
+    rng = np.random.default_rng(3)
+    sets = []
+    for family in range(3):
+        base = rng.integers(1, 2**40, 60)
+        for _ in range(45):
+            own = base.copy()
+            changed = rng.choice(60, rng.integers(5, 14), replace=False)
+            own[changed] = rng.integers(1, 2**40, len(changed))
+            sets.append(own)
+    line = rng.integers(1, 2**40, 400)
+    sets += [line[i : i + 60] for i in range(0, 340, 8)]
+    sets = [frozenset(s.tolist()) for s in sets]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if 100 * both >= 75 * (len(a) + len(sets[j]) - both) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, tokens array<long>")
+    found = {r["id"]: r["component"] for r in jaccard_join.similar_components(rows).collect()}
+    assert [found.get(i, i) for i in range(len(sets))] == root

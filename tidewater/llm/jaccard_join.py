@@ -15,8 +15,9 @@ reachable by links form a component.  The result is exact, in four steps:
    shingles.  The boundary size is the one of least estimated cost.
 4. *Components without all pairs.*  Every member of a list is compared with
    the list's most central set, which joins nearly all that belongs together.
-   Where a list still holds several components, the members of the smaller
-   ones are compared with whole larger ones, in blocks that spread over tasks.
+   Members outside a list's largest component are then compared with that
+   whole component, and what is left of each list with itself, both in blocks
+   that spread over tasks.  Only links leave a task, never pairs to compare.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ SEND_AT = 3_000_000
 LIST_COST = 4
 # Sets on either side of one block of comparisons.
 BLOCK_SETS = 512
+# Shingles that one matrix product counts for all sets of a block.
+BLOCK_SHINGLES = 4096
 
 _TRADE = "home long, range int, hashes binary, docs binary, facts binary"
 _FACTS = np.dtype(
@@ -272,26 +275,25 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _links_between(keys: DataFrame, sets: DataFrame, percent: int, only_largest: bool) -> DataFrame:
-    """Links between different components that still share keys.
+def _largest_of_lists(keys: DataFrame) -> DataFrame:
+    """For each ``key``, the largest component in its list (``cluster``), that
+    component's size (``larger``) and its least and greatest set there."""
+    weight = keys.select("id", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
+    here = keys.groupBy("key", "component").agg(F.min("n").alias("low"), F.max("n").alias("high")).join(weight, "component")
+    top = here.groupBy("key").agg(F.max(F.struct("members", "component", "low", "high")).alias("top"))
+    return top.select("key", F.col("top.component").alias("cluster"), F.col("top.members").alias("larger"), "top.low", "top.high")
+
 
-    With ``only_largest``, just the largest component of each key is asked.
+def _links_to_largest(keys: DataFrame, outside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members ``outside`` a list's largest component and that component.
 
-    ``keys`` has ``key``, ``id``, ``n`` and ``component``.  The members of the
-    smaller component ask the larger one.  Asking sets and members are both
-    cut into blocks, so neither a large component nor many asking sets meet
-    in one task.
+    ``keys`` has ``key``, ``id``, ``n`` and ``component``; ``outside`` also the
+    columns of ``_largest_of_lists``.  Asking sets and members are both cut
+    into blocks, so neither a large component nor many asking sets meet in one
+    task.
     """
-    weight = keys.select("id", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
-    here = keys.groupBy("key", "component").agg(F.min("n").alias("low"), F.max("n").alias("high")).join(weight, "component")
-    if only_largest:
-        here = here.groupBy("key").agg(F.max(F.struct("members", "component", "low", "high")).alias("top")).select("key", "top.*")
-    here = here.select("key", F.col("component").alias("cluster"), F.col("members").alias("larger"), "low", "high")
     asks = materialize(
-        keys.join(weight, "component")
-        .join(here, "key")
-        .where("struct(members, component) < struct(larger, cluster)")
-        .where(f"n * 100 >= low * {percent} and high * 100 >= n * {percent}")
+        outside.where(f"n * 100 >= low * {percent} and high * 100 >= n * {percent}")
         .select("id", "component", "cluster", "larger")
         .distinct(),
         "component_asks",
@@ -300,10 +302,11 @@ def _links_between(keys: DataFrame, sets: DataFrame, percent: int, only_largest:
         F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("across"), F.ceil(F.max("larger") / BLOCK_SETS).cast("int").alias("down")
     )
     groups = shuffle_partitions(keys.sparkSession) * 4
+    # A hash depends on the type too: both sides need i and j as int.
     task = F.pmod(F.xxhash64("cluster", "i", "j"), F.lit(groups)).alias("task")
     asking = (
         asks.join(columns, "cluster")
-        .withColumn("i", F.pmod(F.xxhash64("id"), "across"))
+        .withColumn("i", F.pmod(F.xxhash64("id"), "across").cast("int"))
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("down") - 1)))
         .join(sets, "id")
         .select(task, "cluster", F.col("component").alias("origin"), F.col("tokens").alias("asked"))
@@ -311,7 +314,7 @@ def _links_between(keys: DataFrame, sets: DataFrame, percent: int, only_largest:
     members = (
         keys.select("id", F.col("component").alias("cluster")).distinct()
         .join(columns, "cluster")
-        .withColumn("j", F.pmod(F.xxhash64("id"), "down"))
+        .withColumn("j", F.pmod(F.xxhash64("id"), "down").cast("int"))
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("across") - 1)))
         .join(sets, "id")
         .select(task, "cluster", F.size("tokens").alias("n"), F.col("tokens").alias("held"))
@@ -319,6 +322,93 @@ def _links_between(keys: DataFrame, sets: DataFrame, percent: int, only_largest:
     return asking.groupBy("task").cogroup(members.groupBy("task")).applyInArrow(_compare_blocks(percent), "a long, b long")
 
 
+def _links_in_block(percent: int, rows: pa.Table) -> pa.RecordBatch:
+    """Components that links join among the sets of one block, each with the first of its kind."""
+    components = rows["component"].to_numpy()
+    lists = rows["tokens"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    column, owner = (np.cumsum(held > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    overlap = np.diag(sizes).astype(np.int64)
+    for start in range(0, int(np.count_nonzero(held > 1)), BLOCK_SHINGLES):
+        low, high = np.searchsorted(column, (start, start + BLOCK_SHINGLES))
+        has = np.zeros((len(sizes), BLOCK_SHINGLES), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        overlap += (has @ has.T).astype(np.int64)
+    linked = overlap * (100 + percent) >= (sizes[:, None] + sizes) * percent
+    first = np.arange(len(sizes))
+    while np.any((after := np.where(linked, first, len(sizes)).min(axis=1)) != first):
+        first = after
+    new = components != components[first]
+    return pa.RecordBatch.from_arrays([pa.array(components[new]), pa.array(components[first][new])], names=["a", "b"])
+
+
+def _compare_lists(percent: int):
+    """Compare the sets of each block; rows arrive ordered by ``block``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, pieces = None, []
+        for batch in batches:
+            names = batch.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                if pieces and names[start] != block:
+                    yield _links_in_block(percent, pa.Table.from_batches(pieces))
+                    pieces = []
+                block = names[start]
+                pieces.append(batch.slice(start, end - start))
+        if pieces:
+            yield _links_in_block(percent, pa.Table.from_batches(pieces))
+
+    return compare
+
+
+def _links_in_lists(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components within each list of ``keys`` (``key``, ``id``, ``component``).
+
+    Equal lists are compared once.  A list of more than ``BLOCK_SETS`` sets is
+    cut into parts, and every two parts meet in a block of their own.
+    """
+    lists = (
+        keys.groupBy("key")
+        .agg(
+            F.count("*").alias("k"),
+            F.bit_xor(F.xxhash64("id")).alias("x"),
+            F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
+            (F.min("component") < F.max("component")).alias("mixed"),
+        )
+        .where("mixed")
+        .groupBy("k", "x", "y")
+        .agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("k") / BLOCK_SETS).cast("int").alias("parts"))
+    )
+    part = F.pmod(F.xxhash64("id"), "parts")
+    dealt = (
+        keys.join(lists, "key")
+        .select("key", "id", "component", part.alias("i"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"))
+        .select(F.xxhash64("key", F.least("i", "j"), F.greatest("i", "j")).alias("block"), "id", "component")
+    )
+    rows = dealt.join(sets, "id").select("block", "component", "tokens")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_lists(percent), "a long, b long")
+
+
+def _merged(linked: DataFrame, links: DataFrame) -> DataFrame:
+    """``linked`` (``id``, ``component``) after ``links`` joined some components."""
+    whole = connected_components(links, "component_links").select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    return materialize(
+        linked.join(whole, "component", "full").select(
+            F.coalesce("id", "component").alias("id"), F.coalesce("whole", "component").alias("component")
+        ),
+        "linked_sets",
+    )
+
+
 def similar_components(sets: DataFrame, percent: int = THRESHOLD) -> DataFrame:
     """Components of sets (``id``, ``tokens``) linked by similarity.
 
@@ -340,24 +430,16 @@ def similar_components(sets: DataFrame, percent: int = THRESHOLD) -> DataFrame:
         .select(F.col("id").alias("a"), F.col("centre").alias("b"))
     )
     linked = materialize(connected_components(links, "star_links"), "linked_sets")
-    # Most sets that a star missed belong to the largest component they meet;
-    # joining those first leaves few components for the complete comparison.
-    for only_largest in (True, False):
-        labelled = materialize(
-            keys.select("key", "id", "n").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")),
-            "labelled_keys",
-        )
-        links = _links_between(labelled, sets, percent, only_largest)
-        merged = connected_components(links, "component_links").select(
-            F.col("id").alias("component"), F.col("component").alias("whole")
-        )
-        linked = materialize(
-            linked.join(merged, "component", "full").select(
-                F.coalesce("id", "component").alias("id"), F.coalesce("whole", "component").alias("component")
-            ),
-            "linked_sets",
-        )
-    return linked
+    labelled = materialize(
+        keys.select("key", "id", "n").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id")),
+        "labelled_keys",
+    )
+    # Most sets that a star missed belong to the largest component they meet.
+    outside = materialize(labelled.join(_largest_of_lists(labelled), "key").where("component <> cluster"), "outside_largest")
+    linked = _merged(linked, _links_to_largest(labelled, outside, sets, percent))
+    # Those are now compared with all of it, so only the rest of each list is left.
+    rest = outside.select("key", "id").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return _merged(linked, _links_in_lists(materialize(rest, "rest_of_lists"), sets, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOLD) -> DataFrame:
