@@ -27,8 +27,9 @@ from tidewater.functions.text import fill_constant, prefix_before
 from tidewater.operators.joins import lookup_join
 from tidewater.operators.profile import any_null_rows, approx_distinct_counts, null_counts
 from tidewater.operators.ranking import keep_greatest, top_n
+from tidewater.sources.csv import read_csv_strict
 from tidewater.sources.sinks import write_single_parquet
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import INCIDENTS_SCHEMA, OFFENSE_CODES_SCHEMA, read_table
 
 MISSING_DISTRICT = "N/A"
 SENTINEL = -1.0
@@ -293,6 +294,22 @@ def district_crime_mart(spark: SparkSession, base_dir: str, out_path: str | None
     return spark.read.parquet(out_path)
 
 
+def district_crime_mart_from_csv(spark: SparkSession, incidents_csv: str, codes_csv: str, out_path: str) -> DataFrame:
+    """Build the mart from the two CSV exports and overwrite ``out_path`` with it.
+
+    All columns are stored as Parquet first, so a bad value stops the job even
+    in a column that the mart doesn't use, and the text is parsed once.
+    """
+    session.configure(spark)
+    stored = []
+    for path, schema in ((incidents_csv, INCIDENTS_SCHEMA), (codes_csv, OFFENSE_CODES_SCHEMA)):
+        folder = session.work_path(spark, "csv_rows", fresh=True)
+        read_csv_strict(spark, path, schema).write.parquet(folder)
+        stored.append(spark.read.schema(schema).parquet(folder))
+    write_single_parquet(district_mart(*stored), out_path, sort_by=["DISTRICT"])
+    return spark.read.parquet(out_path)
+
+
 def offense_code_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One name and one crime type per offense code (greatest name wins)."""
     _, codes = _inputs(spark, base_dir)

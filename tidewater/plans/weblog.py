@@ -368,7 +368,11 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return to_events(read_table(spark, base_dir, "weblog_lines"))
 
 
-def _dashboard_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def _dashboard_events(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
+    """Events in the dashboard range: from the event table at ``events_path``,
+    of which only the dates in range are read, or else parsed from the log."""
+    if events_path:
+        return read_events(session.configure(spark), events_path, DASHBOARD_START, DASHBOARD_END)
     return in_range(_events(spark, base_dir), DASHBOARD_START, DASHBOARD_END)
 
 
@@ -418,36 +422,36 @@ def weblog_status_counts(spark: SparkSession, base_dir: str, width: int = 1) ->
     return status_counts(_events(spark, base_dir), width)
 
 
-def weblog_weekly_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def weblog_weekly_status_counts(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """Events per Monday-starting week and status in the dashboard range."""
-    return status_over_time(_dashboard_events(spark, base_dir), "week", 1, "week_start")
+    return status_over_time(_dashboard_events(spark, base_dir, events_path), "week", 1, "week_start")
 
 
-def weblog_hourly_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def weblog_hourly_status_counts(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """Events per UTC hour and status in the dashboard range."""
-    return status_over_time(_dashboard_events(spark, base_dir), "hour", 1, "hour_start")
+    return status_over_time(_dashboard_events(spark, base_dir, events_path), "hour", 1, "hour_start")
 
 
 def weblog_dashboard(
-    spark: SparkSession, base_dir: str, interval: str = "day", width: int = 1
+    spark: SparkSession, base_dir: str, interval: str = "day", width: int = 1, events_path: str | None = None
 ) -> DataFrame:
     """Events per day and status in the dashboard range, plus the total tile."""
-    return status_table_with_total(_dashboard_events(spark, base_dir), interval, width, "day")
+    return status_table_with_total(_dashboard_events(spark, base_dir, events_path), interval, width, "day")
 
 
-def weblog_event_listing(spark: SparkSession, base_dir: str, n: int = 500) -> DataFrame:
+def weblog_event_listing(spark: SparkSession, base_dir: str, n: int = 500, events_path: str | None = None) -> DataFrame:
     """The oldest events in the dashboard range with their parsed fields."""
-    return event_listing(_dashboard_events(spark, base_dir), n)
+    return event_listing(_dashboard_events(spark, base_dir, events_path), n)
 
 
-def weblog_top_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+def weblog_top_clients(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """The ten busiest client addresses in the dashboard range, with shares."""
-    return top_values(_dashboard_events(spark, base_dir), "ip", 10)
+    return top_values(_dashboard_events(spark, base_dir, events_path), "ip", 10)
 
 
-def weblog_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+def weblog_top_urls(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """The ten most requested URLs in the dashboard range, with shares."""
-    return top_values(_dashboard_events(spark, base_dir), "url", 10)
+    return top_values(_dashboard_events(spark, base_dir, events_path), "url", 10)
 
 
 def weblog_auto_bucket_panels(
