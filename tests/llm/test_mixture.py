@@ -24,11 +24,29 @@ def test_kept_tokens_follow_targets(spark):
     assert abs(share - 0.5) < 0.03 and abs(kept.count() / 8000 - 0.4) < 0.03
 
 
-def test_small_levels_are_pooled_and_odd_rows_stay(spark):
-    rows = [(i, "a b c", f"s{i}", None) for i in range(30)] + [(None, None, None, None), (1, "", "s1", "en"), (1, "", "s1", "en")]
+def test_every_level_has_its_own_target(spark):
+    """Invented rows: 700 sources of equal size."""
+    docs = spark.range(1400).selectExpr("id as doc_id", "'a b c' as text", "concat('s', id % 700) as source", "'en' as lang")
+    assert {round(r.probability, 6) for r in mixture.mixture_report(docs, keep=0.5).collect()} == {0.5}
+    targets = {f"s{i}": 2.0 if i == 699 else 1.0 for i in range(700)}
+    got = {r.source: r.probability for r in mixture.mixture_report(docs, {"source": targets}, keep=0.3).collect()}
+    assert np.isclose(got["s699"], 2 * got["s698"]) and np.isclose(got["s0"], got["s698"])
+    got = {r.source: r.probability for r in mixture.mixture_report(docs, {"source": {"s699": 0.002, "*": 0.998}}, keep=0.3).collect()}
+    assert np.isclose(got["s699"], 0.3 * 0.002 * 700) and np.isclose(got["s5"], 0.3 * 0.998 * 700 / 699)
+
+
+def test_table_of_cells_is_raked_like_arrays(spark):
+    rows = [(i, "a b c " * (1 + i % 7), f"s{i % 5}" if i % 11 else None, "en" if i % 3 else "de") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     measured = mixture._measured(docs, with_rows=False)
-    cells, names = mixture.cell_probabilities(measured, {}, 0.5, max_levels=3)
-    assert len(names["source"]) == 3 and "*" in {r.level_source for r in cells.collect()}
+    small, large = (
+        {r[:3]: r.mix_probability for r in mixture.cell_probabilities(measured, {}, 0.4, driver_cells=n).collect()} for n in (100, 0)
+    )
+    assert small.keys() == large.keys() and all(np.isclose(small[k], large[k], atol=1e-7) for k in small)
+
+
+def test_odd_rows_stay(spark):
+    rows = [(i, "a b c", f"s{i}", None) for i in range(30)] + [(None, None, None, None), (1, "", "s1", "en"), (1, "", "s1", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     assert mixture.mixture_report(docs).count() == 33
     assert mixture.mixture_report(docs.limit(0)).count() == 0

@@ -3,7 +3,9 @@
 Every document lies in a cell of source, language and topic.  The cells' token
 counts are raked: scaled to the target share of each source, then of each
 language, then of each topic, again and again until all three hold.  A cell's
-factor is the probability with which its documents are kept.
+factor is the probability with which its documents are kept.  Every level has a
+target of its own, however many there are: cells that are too many for one
+machine are raked as a table.
 
 Topics are regions of vocabulary.  Each distinct long word votes on three
 random hyperplanes, so texts that share much of their vocabulary mostly fall
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater import session
 from tidewater.llm.storage import materialize, table
 from tidewater.llm.textblocks import blocks, lower, span_hashes, word_bounds
 
@@ -26,14 +29,15 @@ DIMENSIONS = ("source", "lang", "topic")
 # where no target is given: 1 keeps them, 0 makes all levels equal.
 KEEP_SHARE = 0.7
 TEMPERATURE = 0.7
-# Levels of a dimension with a target of their own; the rest share one.  This
-# bounds the table of cells, which is raked on the driver.
-MAX_LEVELS = 500
+# Up to this many cells are raked in the driver's memory, which is faster than
+# raking them as a table and gives the same probabilities.
+DRIVER_CELLS = 200_000
 
 TOPIC_PLANES = 3
 _LONG_WORD = 6
 _OTHERS = "*"
 _SWEEPS = 500
+_SETTLED = 1e-9
 
 
 def _measured(docs: DataFrame, with_rows: bool) -> DataFrame:
@@ -65,15 +69,19 @@ def _measured(docs: DataFrame, with_rows: bool) -> DataFrame:
     return kept.mapInArrow(measure, schema).withColumns(level)
 
 
-def _pool_small_levels(cells: DataFrame, max_levels: int) -> dict[str, list[str]]:
-    """The largest levels of each dimension; at most ``max_levels`` names each."""
-    return {
-        d: [
-            r[0]
-            for r in cells.groupBy(f"mix_{d}").agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), f"mix_{d}").limit(max_levels).collect()
-        ]
-        for d in DIMENSIONS
-    }
+def _target_shares(cells: DataFrame, dimension: str, wanted: Mapping[str | None, float] | None) -> DataFrame:
+    """Every level of a dimension with its share of the kept tokens."""
+    level, share = f"mix_{dimension}", f"share_{dimension}"
+    sizes = cells.groupBy(level).agg(F.sum("tokens").cast("double").alias("held"))
+    if wanted is None:
+        shares = sizes.withColumn(share, F.when(F.col("held") > 0, F.pow("held", F.lit(TEMPERATURE))).otherwise(0.0))
+    else:
+        named = [("" if k is None else f"={k}", float(v)) for k, v in wanted.items() if k != _OTHERS]
+        shares = sizes.join(cells.sparkSession.createDataFrame(named, f"{level} string, {share} double"), level, "left")
+        others = shares.where(F.col(share).isNull()).agg(F.sum("held")).first()[0] if _OTHERS in wanted else None
+        shares = shares.withColumn(share, F.coalesce(share, F.col("held") * (wanted[_OTHERS] / others if others else 0.0)))
+    whole = shares.agg(F.sum(share)).first()[0] or 1.0
+    return shares.select(level, (F.col(share) / whole).alias(share))
 
 
 def rake(tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray], keep: float) -> np.ndarray:
@@ -89,49 +97,62 @@ def rake(tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray]
         for level, target in zip(levels, targets):
             held = np.bincount(level, tokens * p, len(target))
             p = np.minimum(p * (target * total / np.maximum(held, 1e-300))[level], 1)
-        if np.abs(p - before).max(initial=0) < 1e-9:
+        if np.abs(p - before).max(initial=0) < _SETTLED:
             break
     return p
 
 
+def _rake_table(cells: DataFrame, keep: float) -> DataFrame:
+    """Do what ``rake`` does on a table of any size: add ``mix_probability`` to ``cells``."""
+    spark = cells.sparkSession
+    total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    cells, written = cells.withColumn("mix_probability", F.lit(float(keep))), None
+    for _ in range(_SWEEPS):
+        cells = cells.withColumn("before", F.col("mix_probability"))
+        for d in DIMENSIONS:
+            held = cells.groupBy(f"mix_{d}").agg(F.sum(F.col("tokens") * F.col("mix_probability")).alias("held"))
+            factor = F.col(f"share_{d}") * total / F.greatest("held", F.lit(1e-300))
+            scaled = cells.join(held, f"mix_{d}").withColumn("mix_probability", F.least(F.col("mix_probability") * factor, F.lit(1.0)))
+            # Each step reads what the one before wrote, which is then of no more use.
+            last, written = written, session.work_path(spark, "mixture_sweep", fresh=True)
+            scaled.drop("held").write.parquet(written)
+            cells = spark.read.parquet(written)
+            if last:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(last)
+                folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        if (cells.agg(F.max(F.abs(F.col("mix_probability") - F.col("before")))).first()[0] or 0) < _SETTLED:
+            break
+    return cells
+
+
 def cell_probabilities(
-    measured: DataFrame, targets: Mapping[str, Mapping[str | None, float]], keep: float, max_levels: int = MAX_LEVELS
-) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Raked probability of each cell, and the level names that are not pooled."""
-    cells = materialize(
-        measured.groupBy(*(f"mix_{d}" for d in DIMENSIONS)).agg(F.sum("mix_tokens").alias("tokens")), "mixture_cells"
-    )
-    names = _pool_small_levels(cells, max_levels)
-    pooled = _with_levels(cells, names).groupBy(*(f"level_{d}" for d in DIMENSIONS)).agg(F.sum("tokens").alias("tokens"))
-    rows = pooled.orderBy(*(f"level_{d}" for d in DIMENSIONS)).collect()
-    tokens = np.array([r["tokens"] for r in rows], float)
+    measured: DataFrame, targets: Mapping[str, Mapping[str | None, float]], keep: float, driver_cells: int = DRIVER_CELLS
+) -> DataFrame:
+    """Raked ``mix_probability`` of each cell."""
+    names = [f"mix_{d}" for d in DIMENSIONS]
+    cells = materialize(measured.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "mixture_cells")
+    aimed = cells
+    for d in DIMENSIONS:
+        aimed = aimed.join(_target_shares(cells, d, targets.get(d)), f"mix_{d}")
+    if cells.count() > driver_cells:
+        return _rake_table(aimed, keep).select(*names, "mix_probability")
+    rows = aimed.orderBy(*names).toArrow().combine_chunks()
     levels, shares = [], []
     for d in DIMENSIONS:
-        known, level = np.unique([r[f"level_{d}"] for r in rows], return_inverse=True) if rows else ([], np.zeros(0, int))
-        held = np.bincount(level, tokens, len(known)) / max(tokens.sum(), 1)
-        share = held**TEMPERATURE * (held > 0)
-        if d in targets:
-            wanted = {"" if k is None else k if k == _OTHERS else f"={k}": v for k, v in targets[d].items()}
-            share = np.array([wanted.get(k, 0.0) for k in known])
+        level = rows[f"mix_{d}"].to_numpy()
+        _, first, level = np.unique(level.astype(str), return_index=True, return_inverse=True)
         levels.append(level)
-        shares.append(share / max(share.sum(), 1e-300))
-    p = rake(tokens, levels, shares, keep)
-    out = [(*(r[f"level_{d}"] for d in DIMENSIONS), float(x)) for r, x in zip(rows, p)]
-    schema = ", ".join(f"level_{d} string" for d in DIMENSIONS) + ", mix_probability double"
-    return measured.sparkSession.createDataFrame(out, schema), names
-
-
-def _with_levels(rows: DataFrame, names: dict[str, list[str]]) -> DataFrame:
-    return rows.withColumns(
-        {f"level_{d}": F.when(F.col(f"mix_{d}").isin(names[d]), F.col(f"mix_{d}")).otherwise(_OTHERS) for d in DIMENSIONS}
-    )
+        shares.append(rows[f"share_{d}"].to_numpy()[first])
+    p = rake(rows["tokens"].to_numpy().astype(float), levels, shares, keep)
+    raked = rows.select(names).append_column("mix_probability", pa.array(p, pa.float64()))
+    # At most ``driver_cells`` short rows.
+    return F.broadcast(measured.sparkSession.createDataFrame(raked))
 
 
-def _drawn(rows: DataFrame, cells: DataFrame, names: dict[str, list[str]], seed: int) -> DataFrame:
+def _drawn(rows: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
     """Add each row's ``mix_probability`` and whether it is ``mix_kept``."""
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    # At most ``MAX_LEVELS`` + 1 levels a dimension: a table of known size.
-    joined = _with_levels(rows, names).join(F.broadcast(cells), [f"level_{d}" for d in DIMENSIONS])
+    joined = rows.join(cells, [f"mix_{d}" for d in DIMENSIONS])
     return joined.withColumn("mix_kept", chance < F.col("mix_probability"))
 
 
@@ -139,21 +160,22 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | Non
     """Sample ``docs`` so that kept tokens have the target shares.
 
     ``targets`` maps ``source``, ``lang`` or ``topic`` to shares by level
-    (null is a level; ``*`` stands for all beyond the largest); a dimension
-    without targets gets its observed shares evened out.  Columns stay as they
+    (null is a level; ``*`` stands for all that are not named, which share it by
+    their tokens; without it they get nothing); a dimension without targets
+    gets its observed shares evened out.  Columns stay as they
     are.  A row is drawn by a hash of its id, so repeated rows share one fate
     and a rerun keeps the same rows.
     """
     rows = _measured(docs, with_rows=True)
-    cells, names = cell_probabilities(_measured(docs, with_rows=False), targets or {}, keep)
-    return _drawn(rows, cells, names, seed).where("mix_kept").select(*(f"`{c}`" for c in docs.columns))
+    cells = cell_probabilities(_measured(docs, with_rows=False), targets or {}, keep)
+    return _drawn(rows, cells, seed).where("mix_kept").select(*(f"`{c}`" for c in docs.columns))
 
 
 def mixture_report(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | None = None, keep: float = KEEP_SHARE, seed: int = 0) -> DataFrame:
     """For every row: its cell, words, probability, weight and whether it is kept."""
     measured = materialize(_measured(docs, with_rows=False), "mixture_rows")
-    cells, names = cell_probabilities(measured, targets or {}, keep)
-    return _drawn(measured, cells, names, seed).select(
+    cells = cell_probabilities(measured, targets or {}, keep)
+    return _drawn(measured, cells, seed).select(
         "doc_id", "source", "lang", F.expr("cast(substr(mix_topic, 2) as int)").alias("topic"), F.col("mix_tokens").alias("tokens"),
         F.col("mix_probability").alias("probability"), (F.col("mix_probability") / keep).alias("weight"), F.col("mix_kept").alias("kept"),
     )
