@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import quality
+from tidewater.llm.textblocks import blocks
 
 
 def test_attention_finds_the_bad_passage():
@@ -16,6 +18,22 @@ def test_attention_finds_the_bad_passage():
     assert np.mean((scores > 0.5) == y[1000:]) > 0.9
 
 
+def test_a_passage_looks_the_same_in_a_text_of_any_length():
+    """Invented text: one passage of signs among plain words."""
+    signs, plain = "#" * quality.PASSAGE_BYTES, ("word " * quality.PASSAGE_BYTES)[: quality.PASSAGE_BYTES]
+    rows = pa.RecordBatch.from_pydict({"text": [plain + signs + plain, plain * 500 + signs + plain * 500]})
+    (block,) = blocks([rows], "text")
+    x, firsts = quality.encode_passages(block)
+    assert np.diff(firsts).tolist() == [3, 1001]
+    assert np.array_equal(x[1], x[3 + 500])
+
+
+def test_training_passages_are_bounded_together():
+    assert quality._passages_each(np.array([1, 2, 900]), 1000) == 900
+    assert quality._passages_each(np.array([1, 2, 900, 900]), 1003) == 500
+    assert quality._passages_each(np.zeros(0, int), 10) == 1
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(2)
     firsts, y = np.array([0, 2, 3, 7]), np.array([1.0, 0.0, 1.0])

@@ -22,10 +22,11 @@ from tidewater.llm.storage import table
 from tidewater.llm.textblocks import Block, blocks, lower, span_hashes, word_bounds
 
 PASSAGE_BYTES = 600
-# Longer texts get longer passages, so that no text has more than this many.
-MAX_PASSAGES = 24
 # Labelled documents that the network is fitted on, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 8_000
+# Passages of these documents that fit in the driver's memory.  Only where they
+# have more, the longest ones are represented by evenly spaced passages.
+TRAINING_PASSAGES = 192_000
 KEEP_SCORE = 0.3
 
 _HIDDEN, _GATE = 24, 16
@@ -43,12 +44,11 @@ FEATURES = _KINDS + 7
 def encode_passages(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of a block, and the first passage of each text."""
     sizes = np.diff(block.offsets)
-    length = np.maximum(PASSAGE_BYTES, -(-sizes // MAX_PASSAGES))
-    counts = np.maximum(1, -(-sizes // length))
+    counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     firsts = np.concatenate(([0], np.cumsum(counts)))
     total, where = int(firsts[-1]), np.arange(len(block.data))
     text = np.repeat(np.arange(len(block)), sizes)
-    passage = firsts[text] + (where - block.offsets[text]) // length[text]
+    passage = firsts[text] + (where - block.offsets[text]) // PASSAGE_BYTES
     out = np.zeros((total, FEATURES), np.float32)
     size = np.maximum(np.bincount(passage, minlength=total), 1)
     kinds = np.bincount(passage * _KINDS + _KIND[block.data], minlength=total * _KINDS).reshape(total, _KINDS)
@@ -159,8 +159,17 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """Fit on at most ``limit`` labelled documents that aren't held out."""
+def _passages_each(counts: np.ndarray, most: int) -> int:
+    """The greatest number of passages a document may bring if all bring at most ``most``."""
+    low, high = 1, int(counts.max(initial=1))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if np.minimum(counts, middle).sum() <= most else (low, middle - 1)
+    return low
+
+
+def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, most: int = TRAINING_PASSAGES) -> AttentionModel:
+    """Fit on at most ``limit`` labelled documents that aren't held out, and ``most`` passages."""
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & ~is_held_out())
         .select("doc_id", F.col("quality").cast("double").alias("label"))
@@ -171,13 +180,16 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             x, firsts = encode_passages(block)
-            bags = [x[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
+            bags = [x[a + np.arange(n := min(b - a, each)) * (b - a) // n].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), block.rows.column("label"), pa.array(bags, pa.binary())], names=["doc_id", "label", "bag"]
             )
 
     # The chosen ids are at most ``limit`` short rows.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(encode, "doc_id long, label double, bag binary").toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    counts = texts.select(F.ceil(F.octet_length("text") / PASSAGE_BYTES).alias("n")).fillna(0).toArrow()["n"].to_numpy()
+    each = _passages_each(np.maximum(counts, 1), most)
+    rows = texts.mapInArrow(encode, "doc_id long, label double, bag binary").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in rows["bag"].to_pylist()]
     x = np.concatenate(bags).astype(float) if bags else np.zeros((0, FEATURES))
