@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.storage import table
+from tidewater.llm.storage import materialize, table
 from tidewater.llm.textblocks import Block, blocks, lower, span_hashes, word_bounds
 
 PATTERNS = {
@@ -28,9 +28,12 @@ PATTERNS = {
 }
 LEAST = {"assign": 12, "access": 18, "hex": 16}
 KINDS = (*PATTERNS, "tagged")
-# Documents whose words the field learns from, chosen by a hash of the id.
+# Windows that the field learns from, each kind drawn by a hash: around base
+# spans of all documents, and around words of documents without one.
+TRAINING_HITS = 1_500
+TRAINING_OTHERS = 3_000
+# Documents that the latter come from, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 20_000
-TRAINING_WINDOWS = 3_000
 # Words on each side of a training window's centre.
 _REACH = 10
 
@@ -210,15 +213,21 @@ def _labels(block: Block, spans: list[list[tuple[int, int, str]]], bounds: tuple
 
 
 def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SecretTagger:
-    """Learn from words around the base spans of at most ``limit`` documents,
-    and from as many words elsewhere in them."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct()
+    """Learn from words around the base spans of all documents, and from the
+    longest words of those among ``limit`` documents that have no span."""
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct().withColumn("chosen", F.lit(True))
     size = 2 * _REACH + 1
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for whole in blocks(batches, "text"):
+            found = [base_spans(t or "") for t in whole.rows.column("text").to_pylist()]
+            used = [bool(own or c) for own, c in zip(found, whole.rows.column("chosen").to_pylist())]
+            if not any(used):
+                continue
+            # Part of one block is one block.
+            (block,) = blocks([whole.rows.filter(pa.array(used))], "text")
             x, bounds = word_features(block)
-            tags = _labels(block, [base_spans(t or "") for t in block.rows.column("text").to_pylist()], bounds)
+            tags = _labels(block, [own for own, u in zip(found, used) if u], bounds)
             hits = np.flatnonzero(tags == BEGIN)
             # Elsewhere: the longest word of every text without a hit.
             _, ends, owner = bounds
@@ -232,12 +241,16 @@ def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SecretTagger:
             for c in centres[fits].tolist():
                 part = slice(c - _REACH, c + _REACH + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[part].astype(np.float16).tobytes()]), pa.array([tags[part].tobytes()])], names=["x", "y"]
+                    [pa.array([x[part].astype(np.float16).tobytes()]), pa.array([tags[part].tobytes()]), pa.array([bool(tags[c] == BEGIN)])],
+                    names=["x", "y", "hit"],
                 )
 
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(windows, "x binary, y binary")
-        .orderBy(F.xxhash64("x"), "x").limit(TRAINING_WINDOWS).toArrow()
+    # At most ``limit`` ids.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    drawn = materialize(texts.mapInArrow(windows, "x binary, y binary, hit boolean"), "secret_windows")
+    rows = pa.concat_tables(
+        drawn.where(kind).orderBy(F.xxhash64("x"), "x").limit(most).toArrow()
+        for kind, most in (("hit", TRAINING_HITS), ("not hit", TRAINING_OTHERS))
     )
     x = np.array([np.frombuffer(b, np.float16) for b in rows["x"].to_pylist()], np.float32).reshape(-1, size, FEATURES)
     return fit_tagger(x, np.array([np.frombuffer(b, np.int8) for b in rows["y"].to_pylist()], np.int8).reshape(-1, size))
