@@ -2,6 +2,9 @@ import base64
 import hashlib
 import heapq
 import random
+from pathlib import Path
+
+import pytest
 
 from tidewater import session
 from tidewater.llm import warc
@@ -29,6 +32,19 @@ def test_round_trip_of_odd_captures(spark):
     assert {i for i, r in by_id.items() if r.record_type == "revisit"} == {1, 3}
 
 
+def test_damaged_payload_is_noticed(spark):
+    """An invented page, one letter of which is altered on purpose after writing."""
+    captures = spark.createDataFrame([(1, "http://a.example.org/", "whole page")], "capture_id long, url string, payload string")
+    path, damaged = (session.work_path(spark, "archives", fresh=True) for _ in range(2))
+    warc.write_archives(captures.selectExpr("*", "timestamp_seconds(0) as captured_at"), path)
+    Path(damaged).mkdir()
+    for part in Path(path).glob("part-*"):
+        (Path(damaged) / part.name).write_bytes(part.read_bytes().replace(b"whole page", b"whale page"))
+    assert warc.read_archives(spark, path).count() == 1
+    with pytest.raises(Exception, match="payload of"):
+        warc.read_archives(spark, damaged).collect()
+
+
 def test_no_captures(spark):
     captures = spark.createDataFrame([], "capture_id long, url string, captured_at timestamp, payload string")
     path = session.work_path(spark, "archives", fresh=True)

@@ -10,6 +10,8 @@ captures in order across all archives.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -107,20 +109,37 @@ def _number(uri: str | None) -> int | None:
     return int(uri[len(_ID) + 1 : -1]) if uri else None
 
 
+def _payload(headers: dict[str, str], block: bytes) -> tuple[int, str]:
+    """Size and digest of a record's payload.
+
+    A response's are taken from its body, which must match its headers; a
+    revisit has no body, only the headers.
+    """
+    http, _, body = block.partition(b"\r\n\r\n")
+    stated = int(http.rpartition(b"Content-Length: ")[2].split(b"\r\n")[0]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+    if headers["WARC-Type"] != "response":
+        return stated
+    found = len(body), base64.b32encode(hashlib.sha1(body).digest()).decode()
+    if found != stated:
+        raise ValueError(f"payload of {headers.get('WARC-Record-ID')} has size and digest {found}, not {stated}")
+    return found
+
+
 def read_archives(spark, path: str) -> DataFrame:
-    """Index entries of all archives below ``path``, each file a run in key order."""
+    """Index entries of all archives below ``path``, each file a run in key order.
+
+    Fails on a response whose payload is damaged.
+    """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column("path"), batch.column("content")):
                 run = []
                 for offset, headers, block in parse_records(content.as_py()):
-                    http, _, _ = block.partition(b"\r\n\r\n")
-                    size = int(http.rpartition(b"Content-Length: ")[2].split(b"\r\n")[0])
                     run.append((
                         url_key(headers.get("WARC-Target-URI", "")), headers.get("WARC-Date", ""), _number(headers.get("WARC-Record-ID")),
-                        headers["WARC-Type"], _number(headers.get("WARC-Refers-To")), size,
-                        headers["WARC-Payload-Digest"].removeprefix("sha1:"), file.as_py(), offset,
+                        headers["WARC-Type"], _number(headers.get("WARC-Refers-To")),
+                        *_payload(headers, block), file.as_py(), offset,
                     ))
                 if run:
                     run.sort(key=lambda e: (e[0], e[1], e[8]))
