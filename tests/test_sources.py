@@ -35,6 +35,9 @@ def test_incident_csv_fails_on_malformed_row(spark, tmp_path):
         _write(path, HEADER + "\n" + row + "\n", "iso-8859-1")
         with pytest.raises(Exception):
             read_incident_csv(spark, str(path)).collect()
+        for read in (lambda d: d.count(), lambda d: d.select("Lat").collect()):  # neither reads the bad column itself
+            with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+                read(read_incident_csv(spark, str(path)))
 
 
 def test_passenger_csv_doubled_quotes(spark, tmp_path):

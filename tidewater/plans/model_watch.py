@@ -44,19 +44,19 @@ def drift_report(known: DataFrame, new: DataFrame) -> DataFrame:
     return shares.join(drift, "feature")
 
 
-def feature_importances(spark: SparkSession, model_dir: str, passengers: DataFrame) -> DataFrame:
+def feature_importances(spark: SparkSession, version: str, passengers: DataFrame) -> DataFrame:
     """Importance of every feature in the saved forest, 0 for those it doesn't split on.
 
     ``passengers`` are encoded with the saved values to list indicators that
     the model has never met.  Nothing is fitted.
     """
-    counter, _, forest = survival.load_model(model_dir).stages
+    counter, _, forest = survival.load_model(version).stages
     names = [*survival.FEATURE_COLUMNS, *counter.vocabulary]
     weights = forest.featureImportances
     split_on = spark.createDataFrame(
         [(names[int(i)], float(w)) for i, w in zip(weights.indices, weights.values)], "feature string, importance double"
     )
-    indicators = encode(passengers, survival.load_encoder(spark, model_dir)).select(F.explode("indicators").alias("feature"))
+    indicators = encode(passengers, survival.load_encoder(spark, version)).select(F.explode("indicators").alias("feature"))
     fixed = spark.createDataFrame([(name,) for name in names], "feature string")
     return (
         fixed.union(indicators)

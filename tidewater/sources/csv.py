@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.sources.tables import INCIDENTS_SCHEMA, PASSENGERS_TRAIN_SCHEMA
 
 
+def _checking_every_column(rows: DataFrame) -> DataFrame:
+    """``rows`` with a condition that always holds but needs all columns.
+
+    Spark parses only the columns a query reads; a bad value in any other one
+    would pass unseen, even in a count.
+    """
+    return rows.where(F.xxhash64(*rows.columns).bitwiseAND(F.lit(0)) == 0)
+
+
 def read_csv_strict(
     spark: SparkSession,
     path: str,
@@ -17,12 +26,10 @@ def read_csv_strict(
     """Read a headed CSV with declared types, failing the job on a bad row.
 
     ``FAILFAST`` raises on a row with the wrong number of fields or a value
-    that does not parse as its column type.  Spark parses only the columns a
-    query reads, so the check covers every column only when all of them are
-    selected; the returned frame keeps them all.  ``ISO-8859-1`` is the Java
-    name of Latin-1.
+    that does not parse as its column type, in whichever column and whatever
+    the query reads.  ``ISO-8859-1`` is the Java name of Latin-1.
     """
-    return (
+    return _checking_every_column(
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
@@ -45,9 +52,9 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     ``escape='"'`` makes ``""`` inside a quoted field a literal quote (Spark's
     default escape is a backslash, which would mangle such names).  An empty
-    field is a missing value.
+    field is a missing value.  A bad row fails the job as in ``read_csv_strict``.
     """
-    return (
+    return _checking_every_column(
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
