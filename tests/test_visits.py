@@ -1,4 +1,4 @@
-"""Visits at the edges of a pause and of a day, and deliveries that arrive twice."""
+"""Visits at the edges of a pause and of a day."""
 
 import datetime as dt
 
@@ -17,12 +17,3 @@ def test_a_pause_of_exactly_the_limit_joins_and_a_longer_one_splits(spark):
     rows = visits.visits(visits.to_events(_lines(spark, TIMES))).orderBy("session_start").collect()
     assert [(r.requests, r.urls, r.errors, r.entry_url, r.exit_url) for r in rows] == [(3, 3, 1, "/p0", "/p1"), (1, 1, 1, "/p3", "/p3")]
     assert rows[0].session_end == dt.datetime(2017, 11, 30, 0, 10)
-
-
-def test_a_repeated_delivery_adds_nothing(spark, tmp_path):
-    table = str(tmp_path / "events")
-    for name, times in (("a", TIMES[:2]), ("b", TIMES[2:]), ("a", TIMES[:2])):
-        visits.store_delivery(_lines(spark, times), table, name)
-    board = visits.stored_dashboard(spark, table)
-    assert [r.requests for r in board.where("is_total").collect()] == [4]
-    assert "PartitionFilters: [isnotnull(event_date" in board._jdf.queryExecution().toString()

@@ -1,21 +1,11 @@
-"""Visits of web clients, and an event table that is filled delivery by delivery."""
+"""Visits of web clients."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import session
-from tidewater.plans.weblog import (
-    DASHBOARD_END,
-    DASHBOARD_START,
-    EVENT_SCHEMA,
-    EVENTS_SQL,
-    in_range,
-    status_table_with_total,
-    to_events,
-)
+from tidewater.plans.weblog import EVENTS_SQL, to_events
 from tidewater.sources.tables import read_table
 
 
@@ -68,32 +58,6 @@ def visits(events: DataFrame, pause_minutes: int = 30) -> DataFrame:
     )
 
 
-def store_delivery(lines: DataFrame, table_path: str, delivery: str) -> None:
-    """Store the events of one delivery of log files, partitioned by delivery and date.
-
-    A delivery that runs again takes the place of its own earlier events, so
-    none is stored twice and a failed run can simply be repeated.
-    """
-    (
-        to_events(lines)
-        .withColumn("delivery", F.lit(delivery))
-        .hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delivery", "event_date")
-        .parquet(table_path)
-    )
-
-
-def stored_dashboard(
-    spark: SparkSession, table_path: str, start: dt.datetime = DASHBOARD_START, end: dt.datetime = DASHBOARD_END
-) -> DataFrame:
-    """Requests by day and status with their total, from stored deliveries alone;
-    only the dates from ``start`` to ``end`` are read."""
-    events = session.configure(spark).read.schema(f"{EVENT_SCHEMA}, delivery string").parquet(table_path)
-    return status_table_with_total(in_range(events, start, end))
-
-
 def weblog_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every client's visits with length, pages, errors, entry and exit page."""
     session.configure(spark)

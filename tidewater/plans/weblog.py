@@ -15,6 +15,7 @@ costs one partial row per task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -84,16 +85,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_events(lines: DataFrame) -> DataFrame:
+def to_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed events from matched lines; repeated lines stay repeated.
 
     The grammar and the time format each run once per line, in projections
     below a one-element ``inline``; the event columns come out of it, so
     later filters (match, time range) sit above the generator and never
     re-run the regex.  Works on a batch or a streaming frame with a
-    ``message`` column: it keeps no state across rows.
+    ``message`` column: it keeps no state across rows.  Columns named in
+    ``keep`` come first.
     """
-    parts = lines.select("message").withColumn("__parts", log_parts("message"))
+    parts = lines.select("message", *keep).withColumn("__parts", log_parts("message"))
     matched, fields = log_fields_from_parts(F.col("__parts"))
     timed = parts.withColumn("__ts", parse_log_time(fields["weblogdate"]))
     ts = F.col("__ts")
@@ -113,7 +115,7 @@ def to_events(lines: DataFrame) -> DataFrame:
         ts.alias("date_parsed"),
         F.to_date(ts).alias("event_date"),
     )
-    return timed.select(F.inline(F.array(row))).where(F.col("matched")).drop("matched")
+    return timed.select(*keep, F.inline(F.array(row))).where(F.col("matched")).drop("matched")
 
 
 def ingest_audit(lines: DataFrame) -> DataFrame:
@@ -149,7 +151,15 @@ def reshipped_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest(lines: DataFrame, table_path: str) -> None:
-    """Append the events of ``lines`` to the event table at ``table_path``."""
+    """Append the events of ``lines`` to the event table at ``table_path``.
+
+    A table that a stream writes is refused: its readers follow the stream's own
+    log and would never see these rows.  ``plans.event_store`` takes both.
+    """
+    spark = lines.sparkSession
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/_spark_metadata")
+    if log.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(log):
+        raise ValueError(f"{table_path} is written by a stream; use an event store for both")
     append_partitioned(to_events(lines), table_path, "event_date")
 
 
@@ -248,7 +258,11 @@ def status_table_with_total(
         time_bucket("date_parsed", interval).alias(bucket_name),
         status_bucket("status", width).alias("status"),
     )
-    counts = keyed.groupBy(bucket_name, "status").agg(F.count(F.lit(1)).alias("requests"))
+    return with_total(keyed.groupBy(bucket_name, "status").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def with_total(counts: DataFrame) -> DataFrame:
+    """``counts`` with a last row that adds up ``requests``, flagged ``is_total``."""
     total = counts.agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), F.lit(True).alias("is_total"))
     return counts.withColumn("is_total", F.lit(False)).unionByName(total, allowMissingColumns=True)
 
