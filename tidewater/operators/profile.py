@@ -11,7 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from tidewater import session
+
+# Bandwidths after which exp(-z * z / 2) is 0 as a double.
+_REACH = 39
 
 
 def _q(name: str) -> Column:
@@ -115,15 +120,50 @@ def approx_distinct_counts(
     )
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per column.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Interpolated quantiles per column: ``column_name`` and ``q``, one number per share.
 
-    Quartiles are exact (``percentile`` interpolates between closest ranks
-    like ``quantile_cont``).  One ``percentile`` per column computes all
-    three from a single map of value counts, so its memory follows the
-    number of distinct values, not rows; for high-cardinality columns use
-    ``approx_quartiles``.
+    Position ``p * (count - 1)`` of the sorted non-null values, interpolated
+    between the closest ranks.  Distinct values with their counts are written in
+    ranges of ascending values.  The rows of earlier ranges, added up, show which
+    ranges hold the wanted ranks; only these are ranked value by value, so no
+    task sees more of a column than one range.  A column without values gives no
+    row.
     """
+    spark = df.sparkSession
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("value")) for c in columns))
+    counts = df.select(F.inline(cells)).where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    path = session.work_path(spark, "value_ranges", fresh=True)
+    counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.schema("column_name string, value double, n bigint, part int").parquet(path)
+
+    # One row per range and column.
+    whole = Window.partitionBy("column_name")
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        ranged.groupBy("column_name", "part")
+        .agg(F.sum("n").alias("held"))
+        .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+        .withColumn("last", F.sum("held").over(whole) - 1)
+    )
+    wanted = F.array(*(F.struct(F.lit(i).alias("i"), (F.col("last") * F.lit(float(p))).alias("at")) for i, p in enumerate(shares)))
+    ranks = parts.select("*", F.inline(wanted)).select("*", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("rank"))
+    aimed = ranks.where("rank >= before and rank < before + held")
+    inside = Window.partitionBy("column_name", "part").orderBy("value")
+    ranked = (
+        ranged.join(aimed.select("column_name", "part", "before").distinct(), ["column_name", "part"])
+        .withColumn("upto", F.col("before") + F.sum("n").over(inside))
+        .select("column_name", "part", "value", "n", "upto")
+    )
+    found = aimed.join(ranked, ["column_name", "part"]).where("rank >= upto - n and rank < upto")
+    # A whole position has one rank, any other lies between two.
+    weight = F.when(F.col("rank") == F.col("at"), 1.0).otherwise(1 - F.abs(F.col("at") - F.col("rank")))
+    each = found.groupBy("column_name", "i").agg(F.sum(F.col("value") * weight).alias("value"))
+    return each.groupBy("column_name").agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "value"))), lambda x: x["value"]).alias("q"))
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample std, min, exact interpolated quartiles and max per column."""
     prof = column_profile(
         df,
         columns,
@@ -132,20 +172,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "mean": lambda c: F.avg(c.cast("double")),
             "std": lambda c: F.stddev_samp(c.cast("double")),
             "min": lambda c: F.min(c).cast("double"),
-            "q": lambda c: F.percentile(c.cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
             "max": lambda c: F.max(c).cast("double"),
         },
     )
-    return prof.select(
-        "column_name",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
-        "max",
+    quartiles = (F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75")))
+    return prof.join(exact_quantiles(df, columns), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *quartiles, "max"
     )
 
 
@@ -264,9 +296,11 @@ def gaussian_kde(df: DataFrame, group: str, col: str, points: int = 1000) -> Dat
     standard deviation ``s``; the grid spans min - r/2 to max + r/2 with
     ``r = max - min``, both ends included.  Rows are first reduced to
     (group, value, weight), so the kernel sum runs over distinct values, not
-    rows, and those are spread over all tasks by their hash.  One row per
-    group joins them and is expanded to the grid there; partial sums per grid
-    point are combined before the shuffle.  Groups with fewer than two values or no spread give no rows.
+    rows, and those are spread over all tasks by their hash.  Each value meets
+    only the grid points within reach of its kernel, the fewer the more rows a
+    group has; beyond it the kernel is 0 as a double.  Partial sums per grid
+    point are combined before the shuffle.  Groups with fewer than two values
+    or no spread give no rows.
     """
     vals = df.select(_q(group).alias("g"), _q(col).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull()
@@ -289,9 +323,15 @@ def gaussian_kde(df: DataFrame, group: str, col: str, points: int = 1000) -> Dat
     x = F.col("lo") + (F.col("point") - 1) * F.col("step")
     norm = math.sqrt(2 * math.pi)
     kernel = F.col("k") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)
+    joined = weights.join(groups, "g")
+    first = F.floor((F.col("v") - F.col("h") * _REACH - F.col("lo")) / F.col("step")) + 1
+    last = F.ceil((F.col("v") + F.col("h") * _REACH - F.col("lo")) / F.col("step")) + 1
+    reach = F.sequence(F.greatest(first, F.lit(1)), F.least(last, F.lit(points)))
+    # A value of no weight gives every group its whole grid.
+    everywhere = groups.select("g", F.col("lo").alias("v"), F.lit(0).cast("bigint").alias("k"), "n", "h", "lo", "step")
     return (
-        weights.join(groups, "g")
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        joined.select("*", F.explode(reach).alias("point"))
+        .unionByName(everywhere.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")))
         .withColumn("x", x)
         .groupBy("g", "point", "x", "n", "h")
         .agg(F.sum(kernel).alias("ksum"))
