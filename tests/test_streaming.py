@@ -73,3 +73,20 @@ def test_watermarked_counts_emit_closed_windows_once(spark, tmp_path):
         ).awaitTermination()
     rows = [(r.window_start.day, r.status, r.requests) for r in stream.read_counts(spark, counts).collect()]
     assert rows == [(1, 200, 2)]  # day 3 is still open; day 1 is emitted exactly once
+
+
+def test_a_reader_sees_whole_batches_only(spark, tmp_path, monkeypatch):
+    landing, counts, ckpt = (str(tmp_path / x) for x in ("landing", "counts", "ckpt"))
+    os.makedirs(landing)
+    assert stream.read_counts(spark, counts).count() == 0
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 2)
+    # Invented lines: every file adds one request to the first day and one to a day of its own.
+    seen = []
+    for day in range(2, 6):
+        _drop(landing, f"{day}.log", [f"10.0.0.1,[0{d}/Nov/2017:10:00:00,GET /a HTTP/1.1,200" for d in (1, day)])
+        before = stream.read_counts(spark, counts)  # planned before the batch, read after it
+        stream.start_status_counts(spark, landing, counts, ckpt, available_now=True).awaitTermination()
+        assert sorted((r.window_start.day, r.requests) for r in before.collect()) == seen
+        seen = [(1, day - 1), *((d, 1) for d in range(2, day + 1))]
+        assert sorted((r.window_start.day, r.requests) for r in stream.read_counts(spark, counts).collect()) == seen
+        assert len(stream._parts(spark, counts)) <= 2

@@ -43,3 +43,22 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     head = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return head.withColumn(rank_col, F.row_number().over(w))
+
+
+def frequent_values(df: DataFrame, column: str, n: int, support: float = 0.001) -> DataFrame | None:
+    """The ``n`` most frequent non-null values with their exact ``requests``, or none if that is unsure.
+
+    A first pass keeps a summary that holds every value with more than
+    ``support`` of all rows, ``1 / support`` values at most.  A second pass counts
+    only these, so rare values are never shuffled.  When the last of the ``n``
+    isn't above ``support`` itself, a value that the summary left out might tie
+    with it or beat it; the caller then has to count all values.
+    """
+    likely = df.select(column).freqItems([column], support).first()[0]
+    kind = df.schema[column].dataType.simpleString()
+    candidates = df.sparkSession.createDataFrame([(x,) for x in likely if x is not None], f"`{column}` {kind}")
+    counts = df.join(F.broadcast(candidates), column).groupBy(column).agg(F.count("*").alias("requests"))
+    rows = counts.orderBy(F.desc("requests"), F.asc(column)).limit(n).collect()
+    if len(rows) < n or rows[-1]["requests"] <= support * df.count():
+        return None
+    return df.sparkSession.createDataFrame(rows, counts.schema)

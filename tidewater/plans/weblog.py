@@ -28,7 +28,7 @@ from tidewater.functions.weblog import (
     parse_log_time,
     with_log_fields,
 )
-from tidewater.operators.ranking import top_n
+from tidewater.operators.ranking import frequent_values, top_n
 from tidewater.sources.sinks import append_partitioned
 from tidewater.sources.tables import read_table
 
@@ -289,6 +289,18 @@ def top_values(events: DataFrame, col: str, n: int = 10) -> DataFrame:
     )
 
 
+def top_stored_values(events: DataFrame, col: str, n: int = 10) -> DataFrame:
+    """``top_values`` over stored events, which are cheap to read twice: where the
+    commonest values stand out, only these are counted and shuffled."""
+    head = frequent_values(events, col, n)
+    if head is None:
+        return top_values(events, col, n)
+    total = events.count()
+    ranked = top_n(head, [F.desc("requests"), F.asc(col)], n)
+    share = F.col("requests") * F.lit(100.0) / F.lit(total)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), col, "requests", share.alias("share_percent"))
+
+
 def event_listing(events: DataFrame, n: int = 500) -> DataFrame:
     """The oldest ``n`` events (ties by message), numbered from 1."""
     cols = ["message", "date_parsed", "ip", "http_method", "url", "http_version", "status"]
@@ -460,12 +472,14 @@ def weblog_event_listing(spark: SparkSession, base_dir: str, n: int = 500, event
 
 def weblog_top_clients(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """The ten busiest client addresses in the dashboard range, with shares."""
-    return top_values(_dashboard_events(spark, base_dir, events_path), "ip", 10)
+    top = top_stored_values if events_path else top_values
+    return top(_dashboard_events(spark, base_dir, events_path), "ip", 10)
 
 
 def weblog_top_urls(spark: SparkSession, base_dir: str, events_path: str | None = None) -> DataFrame:
     """The ten most requested URLs in the dashboard range, with shares."""
-    return top_values(_dashboard_events(spark, base_dir, events_path), "url", 10)
+    top = top_stored_values if events_path else top_values
+    return top(_dashboard_events(spark, base_dir, events_path), "url", 10)
 
 
 def weblog_auto_bucket_panels(

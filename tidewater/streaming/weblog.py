@@ -13,18 +13,22 @@ no file read twice.
   other.
 * ``start_status_counts``: one-day tumbling windows per status over the
   growing log.  There is no watermark by default, so late events are still
-  counted; the state is one row per (day, status).  Each batch's complete
-  result overwrites the counts table, which makes a replayed batch harmless.
+  counted; the state is one row per (day, status).  Each batch stores the
+  counts that it changed; a reader sees them all at once or none of them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater import session
 from tidewater.plans.weblog import EVENTS_SQL, to_events
+from tidewater.sources import commits
 
+SNAPSHOT_EVERY = 50
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, status int, requests bigint"
 
 
@@ -95,32 +99,53 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Maintain the window/status counts table as new log files arrive.
 
-    Without a watermark (the default) the output mode is complete: every
-    batch rewrites the whole (small) result, so the table always holds the
-    counts over everything seen so far.  With a watermark, windows are
-    emitted once final (append mode), each batch into its own sub-folder,
-    which a replay of the batch overwrites.
+    Each batch stores only the counts that changed, as they stand after it, and
+    one commit record then shows them to readers, who take the newest count of
+    each window and status.  A replayed batch writes the same counts again.
+    Every ``SNAPSHOT_EVERY`` batches all counts are stored together, so readers
+    never open more than that.  With a watermark, windows are emitted once final.
     """
     session.configure(spark)
     counts = daily_status_counts(to_events(log_stream(spark, landing_dir)), window, watermark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if watermark:
-            batch.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
-        else:
-            batch.write.mode("overwrite").parquet(counts_path)
+        earlier = _parts(batch.sparkSession, counts_path)
+        whole = len(earlier) >= SNAPSHOT_EVERY
+        if whole:
+            keys = ["window_start", "window_end", "status"]
+            old = read_counts(batch.sparkSession, counts_path).withColumn("new", F.lit(0))
+            both = old.unionByName(batch.withColumn("new", F.lit(1)))
+            batch = both.groupBy(*keys).agg(F.max_by("requests", "new").alias("requests"))
+        part = f"p{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{counts_path}/part={part}")
+        commits.commit(batch.sparkSession, counts_path, {"part": part, "whole": whole})
 
     writer = (
-        counts.writeStream.outputMode("append" if watermark else "complete")
+        counts.writeStream.outputMode("append" if watermark else "update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def _parts(spark: SparkSession, counts_path: str) -> list[tuple[str, int]]:
+    """Committed parts with their numbers, from the last that holds all counts."""
+    found = commits.history(spark, counts_path)
+    start = max((n for n, r in found if r["whole"]), default=0)
+    return [(r["part"], n) for n, r in found if n >= start]
+
+
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The counts table written by ``start_status_counts``."""
-    return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
+    """The counts kept by ``start_status_counts``, as after its last finished batch."""
+    parts = _parts(spark, counts_path)
+    if not parts:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    # One short row for each part.
+    order = F.broadcast(spark.createDataFrame(parts, "part string, number bigint"))
+    rows = spark.read.schema(COUNTS_SCHEMA).option("basePath", counts_path).parquet(*(f"{counts_path}/part={p}" for p, _ in parts))
+    rows = rows.withColumn("part", F.regexp_extract("_metadata.file_path", "/part=([^/]+)/", 1)).join(order, "part")
+    newest = rows.groupBy("window_start", "window_end", "status").agg(F.max_by("requests", "number").alias("requests"))
+    return newest.select("window_start", "window_end", "status", "requests")
 
 
 # DuckDB statement over a view named ``weblog_lines``: the counts the stream
