@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
-from tidewater.llm import url_filter
+from tidewater.llm import bloom, url_filter
 
 
 def judged(spark, urls, rules, **more):
@@ -35,3 +37,18 @@ def test_empty_list_and_empty_pages(spark):
 def test_matches_sql(spark, folder, request):
     base = request.getfixturevalue(folder)
     assert_same(url_filter.page_verdicts(spark, base), duck(base), url_filter.PAGE_VERDICTS_SQL)
+
+
+def test_listed_urls_decide_where_no_rule_fits(spark, monkeypatch):
+    # A filter far too small for its list lets nearly everything through; the join must sort that out.
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1 << 10)
+    listed = spark.range(300_000).select(F.concat(F.lit("http://Shop.example/item/"), "id", F.lit("/?from=list")).alias("url"))
+    listed = listed.union(spark.createDataFrame([(None,), ("no url",), ("s://a.org/x/1",)], "url string"))
+    keys = listed.select(F.xxhash64(url_filter.canonical(url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url")))).alias("key"))
+    assert bloom.maybe_contains(bloom.bloom_words(keys), np.arange(1000) * 7919).mean() > 0.5
+    urls = [f"https://shop.example/item/{i}#top" for i in (0, 299_999, 300_000, 400_000)] + ["https://shop.example/item/", None, "no url", "s://a.org/x/1", "s://a.org/y"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    rules = url_filter.rule_table(spark, [("a.org/x", "allow")])
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, listed=listed).collect()}
+    assert [got[i][1] for i in range(9)] == ["block", "block", *["allow"] * 7]
+    assert got[0][0] is None and got[7][0] == "a.org/x"
