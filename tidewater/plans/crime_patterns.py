@@ -46,6 +46,52 @@ def _cube(side: float) -> Column:
     return F.xxhash64(*(F.floor(F.col(c) / side) for c in "xyz"))
 
 
+def located_incidents(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Incidents with a known type and place, once each: number, type, time in microseconds, ``Lat``, ``Long``."""
+    dictionary = offense_dictionary(codes).select(F.col("CODE").alias("OFFENSE_CODE"), "CRIME_TYPE")
+    return (
+        lookup_join(incidents.where(valid_coords()), dictionary, "OFFENSE_CODE")
+        .where("CRIME_TYPE is not null")
+        .select("INCIDENT_NUMBER", "CRIME_TYPE", F.unix_micros(F.col("OCCURRED_ON_DATE").cast("timestamp")).alias("at"), "Lat", "Long")
+        .distinct()
+    )
+
+
+def hotspots(incidents: DataFrame, codes: DataFrame, cells_per_degree: int = 200) -> DataFrame:
+    """Getis-Ord score of each crime type in every cell that has some of it nearby.
+
+    The map is every cell with an incident of any type; a cell's block is the
+    cell and those of its eight neighbours on the map.  The score says by how many
+    standard deviations the block has more incidents of the type than as many
+    cells drawn at random.  It is null where all cells are alike or the block is
+    the whole map.  Incidents are first added up by type and cell.
+    """
+    cell = {f"{a}_cell": F.floor(F.col(c) * cells_per_degree) for a, c in (("lat", "Lat"), ("lng", "Long"))}
+    path = session.work_path(incidents.sparkSession, "crime_cells", fresh=True)
+    located_incidents(incidents, codes).withColumns(cell).groupBy("CRIME_TYPE", *cell).agg(F.count("*").alias("x")).write.parquet(path)
+    counts = incidents.sparkSession.read.schema("CRIME_TYPE string, lat_cell bigint, lng_cell bigint, x bigint").parquet(path)
+    around = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)))
+
+    def spread(cells: DataFrame) -> DataFrame:
+        """Each row once for every cell whose block holds it."""
+        moved = cells.withColumn("to", F.explode(around)).withColumn("to_self", (F.col("to.a") == 0) & (F.col("to.b") == 0))
+        return moved.withColumns({"lat_cell": F.col("lat_cell") + F.col("to.a"), "lng_cell": F.col("lng_cell") + F.col("to.b")}).drop("to")
+
+    on_map = counts.select(*cell).distinct()
+    blocks = spread(on_map).groupBy(*cell).agg(F.count("*").alias("k")).join(on_map, [*cell])
+    types = counts.groupBy("CRIME_TYPE").agg(F.sum("x").alias("t"), F.sum(F.col("x") * F.col("x")).alias("q"))
+    near = spread(counts).groupBy("CRIME_TYPE", *cell).agg(F.sum("x").alias("b"), F.sum(F.when(F.col("to_self"), F.col("x"))).alias("x"))
+    n = on_map.select(F.count("*")).scalar()
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    varied = (wide("n") * wide("q") - wide("t") * wide("t")).cast("double") * F.col("k") * (F.col("n") - F.col("k"))
+    root = F.sqrt(F.try_divide(varied, F.col("n") - 1))
+    above = (F.col("b") * F.col("n") - F.col("k") * F.col("t")).cast("double")
+    return (
+        near.join(blocks, [*cell]).join(types, "CRIME_TYPE").withColumn("n", n)
+        .select("CRIME_TYPE", *cell, F.coalesce("x", F.lit(0)).cast("bigint").alias("incidents"), F.col("b").alias("block_incidents"), F.try_divide(above, root).alias("score"))
+    )
+
+
 def near_repeats(incidents: DataFrame, codes: DataFrame, metres: float = 200.0, days: int = 14) -> DataFrame:
     """Per crime type: incidents, those that are near repeats, and their share.
 
@@ -58,13 +104,9 @@ def near_repeats(incidents: DataFrame, codes: DataFrame, metres: float = 200.0,
     however many share a spot.  Only rows without one, a few per cube and
     period, are compared with their surroundings.
     """
-    dictionary = offense_dictionary(codes).select(F.col("CODE").alias("OFFENSE_CODE"), "CRIME_TYPE")
     lat, lng = F.radians("Lat"), F.radians("Long")
     found = (
-        lookup_join(incidents.where(valid_coords()), dictionary, "OFFENSE_CODE")
-        .where("CRIME_TYPE is not null")
-        .select("INCIDENT_NUMBER", "CRIME_TYPE", F.unix_micros(F.col("OCCURRED_ON_DATE").cast("timestamp")).alias("at"), "Lat", "Long")
-        .distinct()
+        located_incidents(incidents, codes)
         .withColumns(
             {
                 "x": EARTH_METRES * F.cos(lat) * F.cos(lng),
@@ -147,6 +189,11 @@ def incident_near_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_repeats(*_inputs(spark, base_dir))
 
 
+def crime_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each crime type is more frequent than chance would give, on a map of small cells."""
+    return hotspots(*_inputs(spark, base_dir))
+
+
 # ------------------------------------------- expected results in DuckDB SQL
 
 DISTRICT_CRIME_TREND_SQL = "WITH" + _ENRICHED_SQL + """,
@@ -178,3 +225,23 @@ SELECT CRIME_TYPE, count(*) AS incidents, count(*) FILTER (WHERE near) AS near_r
        100.0 * count(*) FILTER (WHERE near) / count(*)::DOUBLE AS near_repeat_percent
 FROM judged GROUP BY CRIME_TYPE
 """
+
+CRIME_HOTSPOTS_SQL = INCIDENT_NEAR_REPEATS_SQL.split(",\njudged")[0] + """,
+counted AS (
+    SELECT CRIME_TYPE, floor(Lat * 200)::BIGINT AS lat_cell, floor(Long * 200)::BIGINT AS lng_cell, count(*) AS x FROM found GROUP BY ALL
+),
+map AS (SELECT DISTINCT lat_cell, lng_cell FROM counted),
+blocks AS (
+    SELECT a.lat_cell, a.lng_cell, count(*) AS k, (SELECT count(*) FROM map) AS n
+    FROM map a JOIN map b ON abs(a.lat_cell - b.lat_cell) <= 1 AND abs(a.lng_cell - b.lng_cell) <= 1 GROUP BY ALL
+),
+near AS (
+    SELECT c.CRIME_TYPE, m.lat_cell, m.lng_cell, sum(x)::BIGINT AS b,
+           coalesce(sum(x) FILTER (WHERE m.lat_cell = c.lat_cell AND m.lng_cell = c.lng_cell), 0)::BIGINT AS x
+    FROM map m JOIN counted c ON abs(m.lat_cell - c.lat_cell) <= 1 AND abs(m.lng_cell - c.lng_cell) <= 1 GROUP BY ALL
+),
+types AS (SELECT CRIME_TYPE, sum(x) AS t, sum(x * x) AS q FROM counted GROUP BY ALL)
+SELECT CRIME_TYPE, lat_cell, lng_cell, x AS incidents, b AS block_incidents,
+       (b * n - k * t)::DOUBLE / nullif(sqrt((n * q - t * t)::DOUBLE * k * (n - k) / nullif(n - 1, 0)), 0) AS score
+FROM near JOIN blocks USING (lat_cell, lng_cell) JOIN types USING (CRIME_TYPE)
+"""
