@@ -46,6 +46,47 @@ def _cube(side: float) -> Column:
     return F.xxhash64(*(F.floor(F.col(c) / side) for c in "xyz"))
 
 
+def forecast(incidents: DataFrame, codes: DataFrame, seasons: int = 3) -> DataFrame:
+    """Used incidents per DISTRICT and month: the latest twelve months, foretold from
+    those before them, and the twelve after them, foretold from all.
+
+    A district's level is its mean over the last twelve known months.  The
+    season comes from all districts together, over up to ``seasons`` whole years,
+    because a single district's months vary too much by chance.  Returns ``month``
+    (its first day), ``actual`` (null for coming months) and ``expected``.
+    """
+    spark = incidents.sparkSession
+    path = session.work_path(spark, "district_months", fresh=True)
+    month = F.col("YEAR") * 12 + F.col("MONTH") - 1
+    used = monthly_type_cells(enrich_incidents(incidents, codes)).groupBy("DISTRICT", month.alias("m")).agg(F.sum("n").alias("n"))
+    used.write.parquet(path)
+    cells = spark.read.schema("DISTRICT string, m int, n bigint").parquet(path)
+    ends = cells.agg(F.min("m").alias("first"), F.max("m").alias("last")).first()
+    out = []
+    for known in (() if ends["last"] is None else (ends["last"] - 12, ends["last"])):
+        months = known - ends["first"] + 1
+        level = cells.where((F.col("m") <= known) & (F.col("m") > known - 12)).groupBy("DISTRICT").agg((F.sum("n") / max(1, min(months, 12))).alias("level"))
+        years = min(seasons, months // 12)
+        past = cells.where((F.col("m") <= known) & (F.col("m") > known - 12 * years))
+        # Shares of the year by calendar month, times twelve; 1 without a whole year.
+        by_month = past.groupBy((F.col("m") % 12).alias("calendar")).agg(F.sum("n").alias("held"))
+        season = by_month.select("calendar", (F.col("held") * 12 / past.select(F.sum("n")).scalar()).alias("season"))
+        ahead = cells.select("DISTRICT").distinct().withColumn("m", F.explode(F.sequence(F.lit(known + 1), F.lit(known + 12))))
+        expected = F.coalesce("level", F.lit(0.0)) * F.coalesce("season", F.lit(0.0 if years > 0 else 1.0))
+        out.append(
+            ahead.join(level, "DISTRICT", "left")
+            .join(season.withColumnRenamed("calendar", "c"), F.col("m") % 12 == F.col("c"), "left")
+            .join(cells, ["DISTRICT", "m"], "left")
+            .select(
+                "DISTRICT",
+                F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("month"),
+                F.when(F.col("m") <= ends["last"], F.coalesce("n", F.lit(0))).cast("bigint").alias("actual"),
+                expected.alias("expected"),
+            )
+        )
+    return out[0].union(out[1]) if out else spark.createDataFrame([], "DISTRICT string, month date, actual bigint, expected double")
+
+
 def located_incidents(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """Incidents with a known type and place, once each: number, type, time in microseconds, ``Lat``, ``Long``."""
     dictionary = offense_dictionary(codes).select(F.col("CODE").alias("OFFENSE_CODE"), "CRIME_TYPE")
@@ -189,6 +230,11 @@ def incident_near_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_repeats(*_inputs(spark, base_dir))
 
 
+def district_crime_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected incidents of each district, month by month, with the latest year as a test."""
+    return forecast(*_inputs(spark, base_dir))
+
+
 def crime_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each crime type is more frequent than chance would give, on a map of small cells."""
     return hotspots(*_inputs(spark, base_dir))
