@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tidewater.llm import exact_dedup
@@ -25,11 +26,35 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
 
 
 def test_directory_splits_only_overfull_ranges(spark):
-    low = [(i << 40,) for i in range(64)]  # all in the first directory cells
+    low = [(i << 40,) for i in range(64)]  # alike in the leading bits that the directory starts with
     high = [(-(1 << 62) + i,) for i in range(3)]
     cells = exact_dedup.build_directory(spark.createDataFrame(low + high, "key long"), capacity=10).collect()
-    assert {c.depth for c in cells if c.cell >= 1 << 15} == {1}
-    assert max(c.depth for c in cells) == exact_dedup.DIRECTORY_BITS
+    bits = cells[0].bits
+    assert bits > exact_dedup.DIRECTORY_BITS
+    assert {c.depth for c in cells if c.cell >> (bits - 1)} == {1}
+    held = {}
+    for c in cells:
+        keys = sum((k % (1 << 64)) >> (64 - bits) == c.cell for (k,) in low + high)
+        held[c.bucket, c.depth] = held.get((c.bucket, c.depth), 0) + keys
+    assert max(held.values()) <= 10 and sum(held.values()) == len(low + high)
+
+
+def test_colliding_hashes_are_told_apart_by_bytes(spark):
+    rows = [(1, "a"), (2, "b"), (3, "a "), (4, "c"), (5, "b")]
+    docs = frame(spark, [(*r, None, None, None) for r in rows])
+    one_chain = exact_dedup.exact_groups(docs, hashed=lambda body: F.length(body).cast("long"))
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in one_chain.collect()} == {1: (3, 2), 2: (2, 2), 3: (3, 2), 4: (4, 1), 5: (2, 2)}
+
+
+def test_one_row_of_each_text_stays(spark):
+    """Ids with several texts, and columns named like those used inside."""
+    rows = [(1, "a"), (1, "b"), (0, "b"), (0, "b"), (7, None), (6, "")]
+    docs = spark.createDataFrame([(*r, 1, "k", "x") for r in rows], "doc_id long, text string, keep_id int, key string, text_sha256 string")
+    docs = docs.withColumnRenamed("key", "kept_id")
+    kept = exact_dedup.drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(0, "b"), (1, "a"), (6, "")]
+    assert exact_dedup.drop_exact_copies(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])

@@ -1,12 +1,12 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Texts are equal when they are the same after all white space is deleted.  The
-index has one entry per distinct text, addressed by a 64-bit hash of it.  Its
-directory starts with one bucket and doubles, one more leading hash bit each
-time, until no bucket holds more than ``capacity`` entries.  Each bucket is a
-contiguous range of hashes, and owner tasks write whole ranges.  Entries whose
-hashes collide form a chain: they are told apart by their bytes, because
-grouping compares whole texts and not only hashes.
+Texts are equal when they are the same after all white space is deleted.  Every
+row first gets a 64-bit hash of its text.  Only hashes that occur more than once
+enter the index, so texts without a copy are never moved.  The directory starts
+with one bucket and doubles, one more leading hash bit each time, until no
+bucket holds more than ``capacity`` hashes.  Each bucket is a contiguous range
+of hashes, and owner tasks write whole ranges.  Texts that share a hash form a
+chain in their bucket, in which they are told apart by comparing their bytes.
 
 A text with very many copies is folded where it is read, before any shuffle,
 and afterwards costs one entry.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidewater.llm.storage import materialize, table
 
-# Entries per bucket, and the leading hash bits that a full directory uses.
+# Hashes per bucket, and the leading hash bits that the directory starts with.
 BUCKET_CAPACITY = 50_000
 DIRECTORY_BITS = 16
 
@@ -31,97 +31,111 @@ def squeezed(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), _WHITE_SPACE, "")
 
 
-def build_directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Split the hash range into buckets of at most ``capacity`` entries.
+def text_hash(body: Column) -> Column:
+    return F.xxhash64(body)
 
-    ``entries`` has the 64-bit ``key``.  Returns one row per directory cell
-    (``DIRECTORY_BITS`` leading bits) in use with its ``bucket``, the first
-    cell of the bucket's range, and the bucket's ``depth`` in bits.  The table
-    never exceeds ``2 ** DIRECTORY_BITS`` rows, so one task refines it.  A
-    bucket that is overfull at full depth stays whole.
-    """
-    cells = materialize(
-        entries.groupBy(F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).alias("cell")).agg(F.count("*").alias("n")),
-        "hash_cells",
-    ).coalesce(1)
 
+def build_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY, bits: int = DIRECTORY_BITS) -> DataFrame:
+    """Split the hash range into buckets of at most ``capacity`` hashes.
+
+    ``keys`` has distinct 64-bit numbers, ``key``.  Returns one row for every
+    directory cell in use: ``cell`` (the leading bits of its hashes), the
+    number of those ``bits``, its ``bucket`` (the first hash of the bucket's
+    range, as a number of leading bits) and the bucket's ``depth`` in bits.
+    Where ``bits`` leading bits don't separate enough, the directory is built
+    with more, up to all 64.
+    """
+    cells = keys.groupBy(F.shiftrightunsigned("key", 64 - bits).alias("cell")).agg(F.count("*").alias("n"))
     # Each doubling of the directory halves the ranges; a cell belongs to the
     # widest of its ranges that is not overfull.
-    width = F.pow(F.lit(2), F.lit(DIRECTORY_BITS) - F.col("depth")).cast("long")
-    ranges = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth")).select(
-        "cell", "n", "depth", (F.col("cell") - F.col("cell") % width).alias("bucket")
-    )
-    fitting = (
-        ranges.groupBy("depth", "bucket")
-        .agg(F.sum("n").alias("held"))
-        .where((F.col("held") <= capacity) | (F.col("depth") == DIRECTORY_BITS))
+    depths = F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")
+    start = F.expr(f"CASE WHEN depth = 0 THEN 0L ELSE shiftleft(shiftrightunsigned(cell, {bits} - depth), {bits} - depth) END")
+    ranges = materialize(cells, "hash_cells").select("cell", "n", depths).withColumn("bucket", start)
+    held = ranges.groupBy("depth", "bucket").agg(F.sum("n").alias("held"))
+    fitting = held.where((F.col("held") <= capacity) | (F.col("depth") == bits))
+    owner = ranges.join(fitting, ["depth", "bucket"]).groupBy("cell").agg(F.min(F.struct("depth", "bucket", "held")).alias("o"))
+    directory = materialize(
+        owner.select("cell", F.lit(bits).alias("bits"), "o.bucket", "o.depth", "o.held"), "hash_directory"
     )
-    owner = ranges.join(fitting, ["depth", "bucket"]).groupBy("cell").agg(F.min(F.struct("depth", "bucket")).alias("o"))
-    return owner.select("cell", "o.bucket", "o.depth")
+    if bits < 64 and not directory.where(F.col("held") > capacity).isEmpty():
+        return build_directory(keys, capacity, min(bits + 8, 64))
+    return directory.drop("held")
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Write the index of distinct texts and return it.
+def build_index(docs: DataFrame, slots: DataFrame, capacity: int = BUCKET_CAPACITY, hashed=text_hash) -> DataFrame:
+    """Write the index of texts whose hash occurs more than once, and return it.
 
-    Columns: ``bucket``, ``key``, ``text_sha256``, ``keep_id`` (the row with
-    the most code points in its original text, then the smallest id) and
-    ``group_size``.
+    ``slots`` has the ``key`` of every row of ``docs``.  Columns: ``bucket``,
+    ``key``, ``text_sha256``, ``keep_id`` (the row with the most code points in
+    its original text, then the smallest id) and ``group_size``.
     """
+    repeated = materialize(slots.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated_hashes")
+    directory = build_directory(repeated, capacity)
+    bits = (directory.select("bits").first() or [DIRECTORY_BITS])[0]
+    owned = materialize(
+        repeated.withColumn("cell", F.shiftrightunsigned("key", 64 - bits)).join(directory, "cell").select("bucket", "key"),
+        "owned_hashes",
+    )
     # One number orders the copies: length first, then the smaller id.  It is
     # of fixed size, so Spark folds copies by hashing instead of sorting texts.
     place = F.lit(_LAST_ID).cast("decimal(38,0)") - F.coalesce("doc_id", F.lit(_LAST_ID))
     length = F.char_length(F.coalesce("text", F.lit("")))
     span = F.lit(str(1 << 64)).cast("decimal(21,0)")
     rank = (length.cast("decimal(11,0)") * span + place).cast("decimal(38,0)")
-    texts = (
-        docs.select(squeezed(F.col("text")).alias("body"), rank.alias("rank"))
-        .groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.max("rank").alias("rank"), F.count("*").alias("group_size"))
-    )
     keep = (F.lit(_LAST_ID).cast("decimal(38,0)") - F.col("rank") % span).cast("long")
-    entries = materialize(
-        texts.select(
-            "key",
-            F.sha2("body", 256).alias("text_sha256"),
-            F.nullif(keep, F.lit(_LAST_ID)).alias("keep_id"),
-            "group_size",
-        ),
-        "hash_entries",
-    )
-    directory = build_directory(entries, capacity)
-    owned = entries.withColumn("cell", F.shiftrightunsigned("key", 64 - DIRECTORY_BITS)).join(
-        F.broadcast(directory), "cell"
-    )
-    return materialize(
-        owned.repartitionByRange("bucket")
-        .sortWithinPartitions("bucket", "key", "text_sha256")
-        .select("bucket", "key", "text_sha256", "keep_id", "group_size"),
-        "hash_index",
+    body = squeezed(F.col("text"))
+    # The chains: within one hash, only equal bytes fall into one entry.
+    chained = (
+        docs.select(hashed(body).alias("key"), body.alias("body"), rank.alias("rank"))
+        .join(owned, "key")
+        .groupBy("bucket", "key", "body")
+        .agg(F.max("rank").alias("rank"), F.count("*").alias("group_size"))
+        .select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), F.nullif(keep, F.lit(_LAST_ID)).alias("keep_id"), "group_size")
     )
+    return materialize(chained.repartitionByRange("bucket").sortWithinPartitions("bucket", "key", "text_sha256"), "hash_index")
 
 
-def exact_groups(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+def exact_groups(docs: DataFrame, capacity: int = BUCKET_CAPACITY, hashed=text_hash) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``.  A null text is an empty one.  Rows that repeat both id
     and text are listed each, with the same values.  An empty table gives an
-    empty result.
+    empty result.  ``hashed`` gives the 64-bit hash of a text column.
     """
-    index = build_index(docs, capacity)
     body = squeezed(F.col("text"))
-    slots = docs.select("doc_id", body.alias("body")).select(
-        "doc_id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256")
-    )
-    return slots.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    slots = materialize(docs.select("doc_id", hashed(body).alias("key"), F.sha2(body, 256).alias("text_sha256")), "hash_slots")
+    found = slots.join(build_index(docs, slots, capacity, hashed), ["key", "text_sha256"], "left")
+    # A text outside the index has no copy.
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return found.select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256",
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that represent their text, one for each text."""
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """The rows of ``docs`` that represent their text, exactly one for each text.
+
+    All columns stay as they are, whatever their names.  A null text is an
+    empty one.  Where an id occurs with several texts, each text is judged on
+    its own.  Of rows that repeat both id and text, one stays.  An empty table
+    stays empty.
+    """
+    copied = materialize(
+        exact_groups(docs).where("group_size > 1").groupBy("text_sha256").agg(F.first("keep_id").alias("keep_id")), "copied_texts"
+    )
+    digest = F.sha2(squeezed(F.col("text")), 256)
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("text_sha256"), F.char_length("text").alias("length"))
+    alone = rows.join(copied, "text_sha256", "left_anti").select("row.*")
+    chosen = (
+        rows.join(copied, "text_sha256")
+        .where(F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
+        .groupBy("text_sha256")
+        .agg(F.max_by("row", F.coalesce("length", F.lit(-1))).alias("row"))
+        .select("row.*")
+    )
+    return alone.unionByName(chosen)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
