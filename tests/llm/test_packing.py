@@ -33,6 +33,12 @@ def check(frame, rows):
             at += p["length"]
         assert at == own[0]["tier"] <= 2048 and at & (at - 1) == 0
         assert len({(p["tier"], p["step_group"]) for p in own}) == 1
+    groups = {}
+    for p in pieces:
+        groups[p["step_group"]] = groups.get(p["step_group"], 0) + p["length"]
+    # The upper bits of a group's number are its task's.
+    smaller = [g >> 33 for g, tokens in groups.items() if tokens != packing.STEP_TOKENS]
+    assert len(smaller) == len(set(smaller)) and max(groups.values(), default=0) <= packing.STEP_TOKENS
 
 
 def test_odd_texts_round_trip(spark):
@@ -64,7 +70,9 @@ def test_groups_have_equal_tokens_and_like_costs():
     for i in range(3000):
         packer.add(i, np.zeros(rng.integers(1, 1500), np.uint32))
     packer.pack()
-    groups = [g for g in packer.step_groups() if g[0][0] == 2048]
+    groups = packer.step_groups()
+    assert {sum(w[0] for w in g) for g in groups} == {packing.STEP_TOKENS}
+    groups = [g for g in groups if g[0][0] == 2048]
     costs = [sum(len(p) ** 2 for _, pieces in g for p in pieces) / len(g) for g in groups]
     assert max(len(g) for g in groups) - min(len(g) for g in groups) <= 1
     assert max(costs) < 1.1 * min(costs)

@@ -5,7 +5,8 @@ windows of each tier are filled exactly: whole documents first, longest first,
 then pieces of the shorter tiers fill the gaps, and the last gap of a window is
 closed by cutting a short document.  Full windows of every tier have a power
 of two as length and need no padding.  Finished windows are dealt to step
-groups of equal token count whose attention costs are balanced.
+groups of exactly ``STEP_TOKENS`` tokens whose attention costs are balanced;
+only the last group of a task may be smaller.
 
 Tokenising and packing happen where a document is read.  No text is shuffled,
 and a task holds only a bounded buffer of unpacked pieces.  What a task has
@@ -200,11 +201,13 @@ class Packer:
             self.windows.append((size, window))
             left -= size
 
-    def step_groups(self) -> list[list[tuple[int, list[_Piece]]]]:
-        """Take the finished windows as step groups of one tier each.
+    def step_groups(self, last: bool = False) -> list[list[tuple[int, list[_Piece]]]]:
+        """Take finished windows as full step groups of one tier each.
 
         Windows are dealt from the dearest to the cheapest, to and fro, so
         that the groups' attention costs (squared piece lengths) are alike.
+        Windows that don't fill a group wait for more of their tier.  When
+        there will be no more (``last``), they share groups with other tiers.
         """
         tiers: dict[int, list] = {}
         for window in self.windows:
@@ -212,13 +215,25 @@ class Packer:
         self.windows = []
         groups = []
         for tier, windows in tiers.items():
-            windows.sort(key=lambda w: -sum(len(p) ** 2 for p in w[1]))
-            n = -(-len(windows) * tier // STEP_TOKENS)
+            n = len(windows) * tier // STEP_TOKENS
+            full = n * STEP_TOKENS // tier
+            self.windows += windows[full:]
+            windows = sorted(windows[:full], key=lambda w: -sum(len(p) ** 2 for p in w[1]))
             dealt: list[list] = [[] for _ in range(n)]
             for k, window in enumerate(windows):
                 turn, place = divmod(k, n)
                 dealt[n - 1 - place if turn % 2 else place].append(window)
             groups += dealt
+        if last:
+            # Powers of two in descending order fill every group but the last exactly.
+            rest, self.windows = sorted(self.windows, key=lambda w: -w[0]), []
+            room = 0
+            for window in rest:
+                if not room:
+                    groups.append([])
+                    room = STEP_TOKENS
+                groups[-1].append(window)
+                room -= window[0]
         return groups
 
 
@@ -240,10 +255,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = False)
         words, packer = _words(tokenizer.value), Packer()
         sequence = group = TaskContext.get().partitionId() << 33
 
-        def rows() -> pa.RecordBatch:
+        def rows(groups: list) -> pa.RecordBatch:
             nonlocal sequence, group
             out: list[tuple] = []
-            for members in packer.step_groups():
+            for members in groups:
                 for tier, pieces in members:
                     offset = 0
                     for p in pieces:
@@ -266,11 +281,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = False)
                 packer.add(doc, np.concatenate((ids, end)))
             if len(packer.waiting) >= _BUFFER_PIECES or len(packer.windows) >= _BUFFER_PIECES:
                 packer.pack()
-                if packer.windows:
-                    yield rows()
+                if groups := packer.step_groups():
+                    yield rows(groups)
         packer.finish()
-        if packer.windows:
-            yield rows()
+        if groups := packer.step_groups(last=True):
+            yield rows(groups)
 
     return docs.select("doc_id", "text").mapInArrow(pack, schema)
 
