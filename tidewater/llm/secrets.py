@@ -198,17 +198,20 @@ def _characters(block: Block) -> np.ndarray:
 
 
 def _labels(block: Block, spans: list[list[tuple[int, int, str]]], bounds: tuple) -> np.ndarray:
-    """Tags of words that the base spans cover."""
+    """Tags of words that the base spans cover; spans that share a word are one secret."""
     starts, ends, owner = bounds
     tags, chars = np.zeros(len(starts), np.int8), _characters(block)
     begin, end = chars[starts] - chars[block.offsets[owner]], chars[ends] - chars[block.offsets[owner]]
     cuts = np.searchsorted(owner, np.arange(len(block) + 1))
     for i, own in enumerate(spans):
-        for a, b, _ in own:
+        done = 0
+        for a, b, _ in sorted(own):
             low = cuts[i] + np.searchsorted(end[cuts[i] : cuts[i + 1]], a, side="right")
             high = cuts[i] + np.searchsorted(begin[cuts[i] : cuts[i + 1]], b)
             tags[low:high] = INSIDE
-            tags[low] = BEGIN
+            if low >= done:
+                tags[low] = BEGIN
+            done = max(done, high)
     return tags
 
 
