@@ -50,3 +50,10 @@ def test_odd_rows_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     assert mixture.mixture_report(docs).count() == 33
     assert mixture.mixture_report(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    rows = [(i, "a b c", "s", "en", i, "x", "y") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, mix_tokens int, mix_source string, extra_0 string")
+    kept = mixture.mix(docs, keep=1.0)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows

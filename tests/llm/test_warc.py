@@ -17,7 +17,7 @@ def test_round_trip_of_odd_captures(spark):
         (5, "http://a.example.org/", "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"), (6, "no url", "été" * 50_000),
     ]
     captures = spark.createDataFrame(rows, "capture_id long, url string, payload string").selectExpr(
-        "*", "timestamp_seconds(1000 - capture_id) as captured_at", "1 as digest_2"
+        "*", "timestamp_seconds(1000 - capture_id) as captured_at", "1 as digest", "2 as holder"
     )
     path = session.work_path(spark, "archives", fresh=True)
     warc.write_archives(captures.repartition(3), path)

@@ -163,12 +163,14 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | Non
     (null is a level; ``*`` stands for all that are not named, which share it by
     their tokens; without it they get nothing); a dimension without targets
     gets its observed shares evened out.  Columns stay as they
-    are.  A row is drawn by a hash of its id, so repeated rows share one fate
+    are, whatever their names.  A row is drawn by a hash of its id, so repeated rows share one fate
     and a rerun keeps the same rows.
     """
-    rows = _measured(docs, with_rows=True)
+    read = ("doc_id", "source", "lang", "text")
+    inner = {c: c if c in read else f"extra_{i}" for i, c in enumerate(docs.columns)}
+    rows = _measured(docs.select(*(F.col(f"`{c}`").alias(n) for c, n in inner.items())), with_rows=True)
     cells = cell_probabilities(_measured(docs, with_rows=False), targets or {}, keep)
-    return _drawn(rows, cells, seed).where("mix_kept").select(*(f"`{c}`" for c in docs.columns))
+    return _drawn(rows, cells, seed).where("mix_kept").select(*(F.col(n).alias(c) for c, n in inner.items()))
 
 
 def mixture_report(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | None = None, keep: float = KEEP_SHARE, seed: int = 0) -> DataFrame:

@@ -49,7 +49,7 @@ def write_archives(captures: DataFrame, path: str) -> None:
 
     A null payload is empty; a null URL or time leaves out its header; line
     breaks in a URL are percent-encoded.  Rows that repeat an id are written
-    each.
+    each.  Other columns are ignored.
     """
     clean = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     payload = F.coalesce("payload", F.lit(""))
@@ -76,7 +76,7 @@ def write_archives(captures: DataFrame, path: str) -> None:
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"), block,
     )
     (
-        with_payload_holder(captures)
+        with_payload_holder(captures.select("capture_id", "url", "captured_at", "payload"))
         .select(record.alias("value"))
         .write.option("lineSep", _RECORD_END)
         .option("maxRecordsPerFile", FILE_RECORDS)
