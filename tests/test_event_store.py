@@ -32,6 +32,12 @@ def test_a_repeated_delivery_adds_nothing(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
+def test_events_are_read_where_they_are(spark, tmp_path):
+    event_store.deliver(_lines(spark, TIMES), str(tmp_path))
+    plan = event_store.read_store(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_corrected_file_replaces_all_its_events(spark, tmp_path):
     table = str(tmp_path)
     event_store.deliver(_lines(spark, TIMES).union(_lines(spark, TIMES[:1], "b")), table, "day")

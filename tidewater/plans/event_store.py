@@ -10,6 +10,9 @@ longer has, and a delivery that breaks off leaves nothing.
 
 A file that comes again unchanged is not stored again.  Versions are compared by
 their number of lines and two sums over the lines' hashes.
+
+Lists of log files have one row for a whole file, so they are sent to the lines and
+events they are joined with, which stay where they are.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def live_files(spark: SparkSession, table: str) -> DataFrame:
     order = spark.createDataFrame(parts, "part string, number bigint")
     if not parts:
         return spark.createDataFrame([], _FILES_SCHEMA)
-    files = spark.read.schema(_FILES_SCHEMA).parquet(f"{table}/files").join(order, "part")
+    files = spark.read.schema(_FILES_SCHEMA).parquet(f"{table}/files").join(F.broadcast(order), "part")
     latest = files.groupBy("path").agg(F.max_by(F.struct("lines", "low", "high", "delivery", "part"), "number").alias("f"))
     return latest.select("path", "f.*")
 
@@ -79,7 +82,7 @@ def deliver(lines: DataFrame, table: str, delivery: str | None = None, once: str
         if once is not None:
             commits.commit(spark, table, {"part": None, "once": once})
         return False
-    events = to_events(lines.join(files.select("path"), "path", "left_semi"), keep=("path",))
+    events = to_events(lines.join(F.broadcast(files.select("path")), "path", "left_semi"), keep=("path",))
     folder = f"{table}/events/part={part}"
     events.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(folder)
     stored = spark.read.schema(f"path string, {EVENT_SCHEMA}").parquet(folder)
@@ -93,7 +96,7 @@ def _live_rows(spark: SparkSession, table: str, kind: str, schema: str) -> DataF
     live = live_files(spark, table)
     if commits.latest(spark, table) is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/{kind}").join(live.select("path", "part"), ["path", "part"], "left_semi")
+    return spark.read.schema(schema).parquet(f"{table}/{kind}").join(F.broadcast(live.select("path", "part")), ["path", "part"], "left_semi")
 
 
 def read_store(spark: SparkSession, table: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
@@ -138,7 +141,7 @@ def start_deliveries(lines: DataFrame, table: str, checkpoint_dir: str, availabl
     def store(batch: DataFrame, number: int) -> None:
         last = batch.groupBy("path").agg(F.max("arrived").alias("arrived"))
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        deliver(batch.join(last, ["path", "arrived"], "left_semi"), table, once=f"{query}/{number}")
+        deliver(batch.join(F.broadcast(last), ["path", "arrived"], "left_semi"), table, once=f"{query}/{number}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
