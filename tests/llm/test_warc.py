@@ -57,3 +57,10 @@ def test_loser_tree_equals_sorting():
     for k in (0, 1, 2, 3, 5, 8, 13):
         runs = [sorted(rng.randrange(50) for _ in range(rng.randrange(30))) for _ in range(k)]
         assert list(warc.merge_runs([iter(r) for r in runs], lambda x: x)) == list(heapq.merge(*runs))
+
+
+def test_payloads_that_occur_once_stay_where_they_are(spark):
+    """Invented pages, all different."""
+    pages = spark.range(0, 300, 1, 3).selectExpr("id AS capture_id", "concat('page ', id) AS payload", "spark_partition_id() AS part")
+    got = warc.with_payload_holder(pages).selectExpr("capture_id = holder AS own", "part = spark_partition_id() AS stayed").collect()
+    assert len(got) == 300 and all(r.own and r.stayed for r in got)

@@ -14,9 +14,13 @@ import base64
 import hashlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidewater.llm.bloom import bloom_words, maybe_contains
+from tidewater.llm.storage import materialize
+
 # Records in one archive file; a file is read by one task.
 FILE_RECORDS = 4_000
 
@@ -38,10 +42,24 @@ def payload_digest(payload: Column) -> Column:
 
 
 def with_payload_holder(captures: DataFrame) -> DataFrame:
-    """Add ``digest`` and ``holder``, the greatest id among equal payloads."""
+    """Add ``digest`` and ``holder``, the greatest id among equal payloads.
+
+    A filter of the digests that repeat tells which payloads surely occur once.
+    These stay where they are; only the others are joined with their holders.
+    """
     own = captures.withColumn("digest", payload_digest(F.coalesce("payload", F.lit(""))))
-    holders = own.groupBy("digest").agg(F.max("capture_id").alias("holder"))
-    return own.join(holders, "digest")
+    groups = own.groupBy("digest").agg(F.max("capture_id").alias("holder"), F.count("*").alias("captures"))
+    holders = materialize(groups.where("captures > 1").drop("captures"), "payload_holders")
+    words = captures.sparkSession.sparkContext.broadcast(bloom_words(holders.select(F.xxhash64("digest").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def repeats(key: pd.Series) -> pd.Series:
+        return pd.Series(maybe_contains(words.value, key.to_numpy()))
+
+    marked = own.withColumn("repeats", repeats(F.xxhash64("digest")))
+    once = marked.where(~F.col("repeats")).withColumn("holder", F.col("capture_id"))
+    shared = marked.where("repeats").join(holders, "digest", "left").withColumn("holder", F.coalesce("holder", "capture_id"))
+    return once.unionByName(shared).drop("repeats")
 
 
 def write_archives(captures: DataFrame, path: str) -> None:
