@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewater import session
 from tidewater.functions.bands import age_band, fare_band
 from tidewater.functions.text import extract_title
+from tidewater.operators.forest import importances
 from tidewater.plans import survival
 from tidewater.plans.features import encode
 from tidewater.plans.passengers import stack_passengers
@@ -50,16 +51,13 @@ def feature_importances(spark: SparkSession, version: str, passengers: DataFrame
     ``passengers`` are encoded with the saved values to list indicators that
     the model has never met.  Nothing is fitted.
     """
-    counter, _, forest = survival.load_model(version).stages
-    names = [*survival.FEATURE_COLUMNS, *counter.vocabulary]
-    weights = forest.featureImportances
-    split_on = spark.createDataFrame(
-        [(names[int(i)], float(w)) for i, w in zip(weights.indices, weights.values)], "feature string, importance double"
-    )
+    vectorizer, trees = survival.load_model(version)
+    names = [*survival.FEATURE_COLUMNS, *vectorizer.stages[0].vocabulary]
     indicators = encode(passengers, survival.load_encoder(spark, version)).select(F.explode("indicators").alias("feature"))
-    fixed = spark.createDataFrame([(name,) for name in names], "feature string")
+    fixed = spark.createDataFrame(list(enumerate(names)), "place int, feature string")
+    split_on = fixed.join(importances(trees).withColumnRenamed("feature", "place"), "place")
     return (
-        fixed.union(indicators)
+        fixed.select("feature").union(indicators)
         .distinct()
         .join(split_on, "feature", "left")
         .select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
