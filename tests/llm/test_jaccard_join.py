@@ -1,7 +1,10 @@
 import os
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -107,3 +110,17 @@ def test_sets_near_the_threshold_miss_no_link(spark, monkeypatch, block):
     rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, tokens array<long>")
     found = {r["id"]: r["component"] for r in jaccard_join.similar_components(rows).collect()}
     assert [found.get(i, i) for i in range(len(sets))] == root
+
+
+def test_shingles_are_let_go_before_they_are_sent(monkeypatch):
+    # Invented texts of 5,000 different words each; 8 bytes for each shingle make 4 MB.
+    texts = [" ".join(f"w{i}x{j}" for j in range(5_000)) for i in range(100)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text": texts})
+    monkeypatch.setattr(jaccard_join.TaskContext, "get", staticmethod(lambda: SimpleNamespace(partitionId=lambda: 0)))
+    del texts
+    tracemalloc.start()
+    try:
+        held = [tracemalloc.get_traced_memory()[0] for _ in jaccard_join._send(5, 8)(iter([batch]))]
+    finally:
+        tracemalloc.stop()
+    assert len(held) == 1 and held[0] < 1_000_000

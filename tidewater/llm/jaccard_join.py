@@ -73,7 +73,8 @@ def _send(width: int, ranges: int):
         sets: list[np.ndarray] = []
         ids: list = []
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            """What is held, as one batch; nothing else of it is kept while the batch is sent."""
             nonlocal count
             home = (part << 24) + count
             count += 1
@@ -84,20 +85,25 @@ def _send(width: int, ranges: int):
             for row, own in zip(facts, sets):
                 row["a"], row["b"] = _set_digest(own)
             hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+            sets.clear()
+            ids.clear()
             order = np.argsort(hashes)
             hashes, owner = hashes[order], owner[order]
+            del order
             first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.zeros(0, int)
             copies = np.diff(np.append(first, len(hashes)))
             # A shingle of several documents here needs no answer, but other
             # blocks must hear of it: it is sent once, without a document.
-            facts["supported"] = np.bincount(owner[np.repeat(copies > 1, copies)], minlength=len(sets))
+            facts["supported"] = np.bincount(owner[np.repeat(copies > 1, copies)], minlength=len(facts))
             hashes, owner = hashes[first], np.where(copies > 1, -1, owner[first]).astype(np.int32)
+            del first, copies
             to = (hashes % np.uint64(ranges)).astype(np.int32)
             order = np.argsort(to, kind="stable")
             hashes, owner, to = (hashes[order] >> np.uint64(32)).astype(np.uint32), owner[order], to[order]
+            del order
             cuts = np.searchsorted(to, np.arange(ranges + 1))
             used = np.flatnonzero(np.diff(cuts))
-            yield _rows(
+            return _rows(
                 _TRADE,
                 [
                     [home] * (len(used) + 1),
@@ -107,8 +113,6 @@ def _send(width: int, ranges: int):
                     [*[None] * len(used), facts.tobytes()],
                 ],
             )
-            sets.clear()
-            ids.clear()
 
         held = 0
         for block in blocks(batches, "text"):
@@ -117,10 +121,10 @@ def _send(width: int, ranges: int):
                 sets.append(own)
                 held += len(own)
             if held >= SEND_AT:
-                yield from flush()
+                yield flush()
                 held = 0
         if sets:
-            yield from flush()
+            yield flush()
 
     return send
 
