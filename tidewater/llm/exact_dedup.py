@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidewater.llm.sieve import part_rows
 from tidewater.llm.storage import materialize, table
 
 # Hashes per bucket, and the leading hash bits that the directory starts with.
@@ -127,15 +128,15 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     )
     digest = F.sha2(squeezed(F.col("text")), 256)
     rows = docs.select(F.struct("*").alias("row"), digest.alias("text_sha256"), F.char_length("text").alias("length"))
-    alone = rows.join(copied, "text_sha256", "left_anti").select("row.*")
+    # Only texts that may have copies are moved.
+    possible, alone = part_rows(rows, copied, "text_sha256")
     chosen = (
-        rows.join(copied, "text_sha256")
-        .where(F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
+        possible.join(copied.withColumn("copied", F.lit(True)), "text_sha256", "left")
+        .where(F.col("copied").isNull() | F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
         .groupBy("text_sha256")
         .agg(F.max_by("row", F.coalesce("length", F.lit(-1))).alias("row"))
-        .select("row.*")
     )
-    return alone.unionByName(chosen)
+    return alone.select("row.*").unionByName(chosen.select("row.*"))
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.bloom import bloom_words, maybe_contains
 from tidewater.llm.components import connected_components
+from tidewater.llm.sieve import part_rows
 from tidewater.llm.storage import materialize, shuffle_partitions, table
 from tidewater.llm.textblocks import blocks, mix, shingle_sets
 
@@ -478,8 +479,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = THRESHOL
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest id of each
     component stays, and so do rows with a null id."""
-    gone = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    gone = materialize(near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct(), "near_copies")
+    possible, others = part_rows(docs, gone, "doc_id")
+    return others.unionByName(possible.join(gone, "doc_id", "left_anti"))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
