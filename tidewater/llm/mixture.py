@@ -35,6 +35,8 @@ DRIVER_CELLS = 200_000
 
 TOPIC_PLANES = 3
 _LONG_WORD = 6
+# Text that is measured at once.
+_BLOCK_BYTES = 512 << 10
 _OTHERS = "*"
 _SWEEPS = 500
 _SETTLED = 1e-9
@@ -44,7 +46,7 @@ def _measured(docs: DataFrame, with_rows: bool) -> DataFrame:
     """Each row's level in every dimension, and its number of words as ``mix_tokens``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             data = lower(block.data)
             starts, ends, owner = word_bounds(data, block.offsets)
             tokens = np.bincount(owner, minlength=len(block))

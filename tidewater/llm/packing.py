@@ -35,6 +35,8 @@ STEP_TOKENS = 16 * WINDOW
 END_OF_DOCUMENT = 1
 
 _BUFFER_PIECES = 2_000
+# Text that is encoded at once.
+_BLOCK_BYTES = 512 << 10
 _CACHED_WORDS = 2_000_000
 # Stands between words that are tokenised in one go.
 _MARK = "`"
@@ -276,7 +278,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = False)
             return pa.RecordBatch.from_arrays(arrays, names=[f.split()[0] for f in schema.split(", ")])
 
         end = np.array([END_OF_DOCUMENT], np.uint32)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             for doc, ids in zip(block.rows.column("doc_id").to_pylist(), words.encode(block)):
                 packer.add(doc, np.concatenate((ids, end)))
             if len(packer.waiting) >= _BUFFER_PIECES or len(packer.windows) >= _BUFFER_PIECES:

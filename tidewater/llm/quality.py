@@ -29,6 +29,9 @@ TRAINING_DOCUMENTS = 8_000
 TRAINING_PASSAGES = 192_000
 KEEP_SCORE = 0.3
 
+# Encoding takes some 70 bytes of memory for each byte of text at once.
+_BLOCK_BYTES = 256 << 10
+
 _HIDDEN, _GATE = 24, 16
 _EPOCHS, _BATCH, _RATE = 60, 256, 0.01
 
@@ -178,7 +181,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, m
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             x, firsts = encode_passages(block)
             bags = [x[a + np.arange(n := min(b - a, each)) * (b - a) // n].tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -200,7 +203,7 @@ def score_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts are scored too."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), pa.array(model.score(*encode_passages(block)))], names=["doc_id", "score"]
             )
@@ -217,7 +220,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, labelled: DataFrame, threshold
     model = train(labelled, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             yield block.rows.filter(pa.array(model.score(*encode_passages(block)) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
